@@ -17,12 +17,30 @@ from pyspark.sql import functions as F
 from shoplens.operators.ordering import ordered_totals
 
 
+# Largest group whose values may be buffered in one task by Spark's exact
+# ``percentile``; bigger groups use distributed selection.
+IN_TASK_LIMIT = 1_000_000
+
+
 def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float],
-                    group_by: Sequence[str] = ()) -> dict[tuple, dict[float, float | None]]:
-    """{group key tuple: {q: value}} over the non-null values of ``column``."""
+                    group_by: Sequence[str] = (),
+                    in_task_limit: int = IN_TASK_LIMIT) -> dict[tuple, dict[float, float | None]]:
+    """{group key tuple: {q: value}} over the non-null values of ``column``.
+
+    Group sizes are counted first; when every group holds at most
+    ``in_task_limit`` values they are answered by one ``percentile``
+    aggregate, otherwise by ranking (no group is ever gathered in one task).
+    """
     groups = list(group_by)
     vals = df.where(F.col(column).isNotNull()).select(
         *groups, F.col(column).cast("double").alias("__x"))
+    sizes = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n")).collect()
+    if not sizes:
+        return {}
+    if max(r["__n"] for r in sizes) <= in_task_limit:
+        got = vals.groupBy(*groups).agg(
+            F.percentile("__x", F.array(*[F.lit(float(q)) for q in qs])).alias("__q")).collect()
+        return {tuple(r[g] for g in groups): dict(zip(qs, r["__q"])) for r in got}
     ranked = ordered_totals(vals, "__x", partition_by=groups, position="__pos",
                             group_size="__n")
     counts = {tuple(r[g] for g in groups): r["__n"]

@@ -28,6 +28,7 @@ class Tables:
             persist = spark.conf.get("shoplens.cache", "true").lower() == "true"
         self.persist = persist
         self._frames: dict[str, DataFrame] = {}
+        self._objects: dict[str, object] = {}
 
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.base, table, self.fmt)
@@ -44,6 +45,12 @@ class Tables:
             self._frames[key] = df
         return self._frames[key]
 
+    def keep(self, key: str, build):
+        """Build a driver-side object (a fitted model, a small result) once."""
+        if key not in self._objects:
+            self._objects[key] = build()
+        return self._objects[key]
+
     # Shorthands for the cleaned tables.
     @property
     def orders(self) -> DataFrame:
