@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import os
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -24,7 +24,7 @@ from shoplens.plans.design import LABEL, NUMERIC_FEATURES, Design, fit_design
 from shoplens.plans.features import candidate_features_geo_from, model_features_geo_from
 from shoplens.plans.tables import Tables, catalog
 from shoplens.session import output_root
-from shoplens.sources.sinks import append_table, export, write_table
+from shoplens.sources.sinks import export, run_stamp, write_table
 
 ID = "customer_unique_id"
 SEED = 42
@@ -450,8 +450,7 @@ def bootstrap_metric_intervals(spark: SparkSession, base: str, resamples: int =
 
 
 def _run_stamp(spark: SparkSession) -> tuple[str, datetime]:
-    tag = spark.conf.get("shoplens.run_tag", None) or "unversioned"
-    return tag, datetime.now(timezone.utc).replace(tzinfo=None)
+    return run_stamp(spark)
 
 
 def _r4(x):

@@ -29,6 +29,9 @@ def get_spark(master: str | None = None, app_name: str = "shoplens",
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if master and master.startswith("local"):
+        # In local mode the driver JVM is the whole cluster.
+        conf["spark.driver.memory"] = "8g"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

@@ -6,8 +6,10 @@ from __future__ import annotations
 
 import glob
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.session import output_root
 
@@ -54,8 +56,28 @@ def csv_file(folder: str) -> str:
     return files[0] if files else folder
 
 
+def run_stamp(spark: SparkSession, fresh: bool = False) -> tuple[str, datetime]:
+    """(run_tag, run_at) shared by every export of one run.
+
+    The tag comes from ``shoplens.run_tag`` (a version label passed in by
+    the caller); the time is fixed at the first export of the session, or
+    anew when ``fresh``.
+    """
+    tag = spark.conf.get("shoplens.run_tag", None) or "unversioned"
+    at = spark.conf.get("shoplens.run_at", None)
+    if fresh or not at:
+        at = datetime.now(timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
+        spark.conf.set("shoplens.run_at", at)
+    return tag, datetime.fromisoformat(at)
+
+
 def export(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a table and as a CSV copy; return the stored table."""
-    stored = write_table(df, name, "dashboard")
+    """Write ``df`` as a table and a CSV copy, both stamped with the run's tag
+    and time; return the stored rows with the original columns."""
+    spark = df.sparkSession
+    tag, at = run_stamp(spark)
+    stamped = df.withColumns({"run_tag": F.lit(tag),
+                              "run_at": F.lit(at).cast("timestamp_ntz").cast("timestamp")})
+    stored = write_table(stamped, name, "dashboard")
     write_csv(stored, name)
-    return stored
+    return stored.select(*df.columns)
