@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import cents, pct_round, ratio_round
 from shoplens.plans.tables import Tables, catalog
+from shoplens.sources.clean import CLEAN_TABLES_SQL
 
 FUNNEL_STAGES = ["purchased", "approved", "shipped", "delivered"]
 STEP_STAGES = ["created", "approved", "shipped", "delivered"]
@@ -261,3 +262,73 @@ def retention_and_volume_views(spark: SparkSession, base: str,
     volume = months.select(F.lit("volume").alias("view"), F.col("month").alias("period"),
                            F.col("order_count").cast("double").alias("value"))
     return retention.unionByName(volume).orderBy("view", "period")
+
+
+# Reference SQL (DuckDB) over the raw extracts.  Ratios are rounded half away
+# from zero with integer arithmetic: round(100*a/b, 2) = (20000*a + b) // (2*b) / 100.
+ORDER_FUNNEL_SQL = CLEAN_TABLES_SQL + """,
+c AS (SELECT count(*) AS total, count(order_purchase_timestamp) AS s1,
+             count(order_approved_raw) AS s2, count(order_delivered_carrier_date) AS s3,
+             count(order_delivered_customer_date) AS s4 FROM orders)
+SELECT v.stage, v.orders_reached,
+       CASE WHEN c.total = 0 THEN NULL
+            ELSE ((20000 * v.orders_reached + c.total) // (2 * c.total)) / 100.0 END AS pct_of_total
+FROM c, LATERAL (VALUES ('purchased', c.s1, 1), ('approved', c.s2, 2), ('shipped', c.s3, 3),
+                        ('delivered', c.s4, 4)) v(stage, orders_reached, pos)
+ORDER BY v.pos"""
+
+STEP_FUNNEL_SQL = CLEAN_TABLES_SQL + """,
+c AS (SELECT count(order_purchase_timestamp) AS s1, count(order_approved_raw) AS s2,
+             count(order_delivered_carrier_date) AS s3,
+             count(order_delivered_customer_date) AS s4 FROM orders),
+st AS (SELECT v.* FROM c, LATERAL (VALUES (1, 'created', c.s1), (2, 'approved', c.s2),
+                                          (3, 'shipped', c.s3), (4, 'delivered', c.s4)) v(k, stage, n))
+SELECT a.stage AS from_stage, b.stage AS to_stage, a.n AS from_count, b.n AS to_count,
+       CASE WHEN a.n = 0 THEN NULL ELSE ((20000 * b.n + a.n) // (2 * a.n)) / 100.0 END
+         AS pct_moved_to_next
+FROM st a JOIN st b ON b.k = a.k + 1 ORDER BY a.k"""
+
+COHORT_RETENTION_SQL = CLEAN_TABLES_SQL + """,
+oc AS (SELECT c.customer_unique_id AS p, o.order_purchase_timestamp AS ts
+       FROM orders o JOIN customers c USING (customer_id)
+       WHERE o.order_purchase_timestamp IS NOT NULL),
+f AS (SELECT p, min(ts) AS first_ts FROM oc GROUP BY p),
+off AS (SELECT oc.p, strftime(f.first_ts, '%Y-%m') AS cohort_month,
+               (year(oc.ts) - year(f.first_ts)) * 12 + month(oc.ts) - month(f.first_ts) AS k
+        FROM oc JOIN f USING (p)),
+sizes AS (SELECT strftime(first_ts, '%Y-%m') AS cohort_month, count(*) AS cohort_size
+          FROM f GROUP BY 1),
+act AS (SELECT cohort_month, count(DISTINCT CASE WHEN k = 1 THEN p END) AS a1,
+               count(DISTINCT CASE WHEN k = 2 THEN p END) AS a2 FROM off GROUP BY 1)
+SELECT s.cohort_month, s.cohort_size, a.a1 AS customers_active_month_1,
+       ((20000 * a.a1 + s.cohort_size) // (2 * s.cohort_size)) / 100.0 AS retention_month_1_pct,
+       a.a2 AS customers_active_month_2,
+       ((20000 * a.a2 + s.cohort_size) // (2 * s.cohort_size)) / 100.0 AS retention_month_2_pct
+FROM sizes s JOIN act a USING (cohort_month)
+WHERE s.cohort_month NOT IN ('2018-09', '2018-10')
+ORDER BY s.cohort_month"""
+
+PAYMENT_BY_STATE_SQL = CLEAN_TABLES_SQL + """,
+j AS (SELECT c.customer_state, p.payment_value, p.payment_installments
+      FROM payments p JOIN orders o USING (order_id) JOIN customers c USING (customer_id)),
+g AS (SELECT customer_state, count(*) AS num_orders,
+             sum(CAST(round(payment_value * 100) AS BIGINT)) AS cents, count(payment_value) AS nv,
+             sum(payment_installments) AS si, count(payment_installments) AS ni
+      FROM j GROUP BY customer_state HAVING count(*) >= 100)
+SELECT customer_state, ((200 * cents + 100 * nv) // (200 * nv)) / 100.0 AS avg_payment_val,
+       num_orders, ((20 * si + ni) // (2 * ni)) / 10.0 AS avg_payment_instals
+FROM g ORDER BY avg_payment_val, customer_state"""
+
+ORDERS_BY_MONTH_SQL = CLEAN_TABLES_SQL + """
+SELECT strftime(order_purchase_timestamp, '%Y-%m') AS month, count(*) AS order_count
+FROM orders GROUP BY 1 ORDER BY 1 NULLS FIRST"""
+
+CALENDAR_DIMENSION_SQL = CLEAN_TABLES_SQL + """,
+b AS (SELECT year(min(order_purchase_timestamp)) AS y0, year(max(order_purchase_timestamp)) AS y1
+      FROM orders),
+d AS (SELECT CAST(g.generate_series AS DATE) AS date
+      FROM b, generate_series(make_date(b.y0, 1, 1), make_date(b.y1, 12, 31), INTERVAL 1 DAY) g
+      WHERE b.y0 IS NOT NULL)
+SELECT date, year(date) AS year, month(date) AS month_no, strftime(date, '%B') AS month_name,
+       quarter(date) AS quarter_no, 'Qtr ' || quarter(date) AS quarter, day(date) AS day
+FROM d ORDER BY date"""

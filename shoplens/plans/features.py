@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import (floor_days, fractional_days, haversine_km,
                                         same_value_flag)
 from shoplens.plans.tables import Tables, catalog
+from shoplens.sources.clean import CLEAN_TABLES_SQL
 
 REVIEW_GATE_DAYS = 30
 CENSOR_MONTHS = 3
@@ -290,3 +291,132 @@ def customer_rfm_from(t: Tables) -> DataFrame:
 def customer_rfm(spark: SparkSession, base: str) -> DataFrame:
     """Recency, frequency, money and behaviour averages per person for segmentation."""
     return customer_rfm_from(catalog(spark, base))
+
+
+# Reference SQL (DuckDB) over the raw extracts.
+FIRST_ORDER_PER_PERSON_SQL = CLEAN_TABLES_SQL + """
+SELECT customer_unique_id, first_order_id, first_purchase_ts, num_orders, customer_state,
+       customer_zip_code_prefix
+FROM (SELECT c.customer_unique_id, o.order_id AS first_order_id,
+             o.order_purchase_timestamp AS first_purchase_ts,
+             count(*) OVER (PARTITION BY c.customer_unique_id) AS num_orders,
+             c.customer_state, c.customer_zip_code_prefix,
+             row_number() OVER (PARTITION BY c.customer_unique_id
+                                ORDER BY o.order_purchase_timestamp ASC NULLS FIRST, o.order_id) AS rn
+      FROM orders o JOIN customers c USING (customer_id))
+WHERE rn = 1"""
+
+_SUMMARIES_SQL = """,
+item_sum AS (
+  SELECT i.order_id, count(*) AS num_items, sum(i.price) AS items_price,
+         sum(i.freight_value) AS freight_value, min(p.product_category_name) AS product_category,
+         min(i.seller_id) AS seller_id
+  FROM items i LEFT JOIN prods p USING (product_id) GROUP BY i.order_id),
+top_pay AS (
+  SELECT order_id, payment_type FROM payments
+  QUALIFY row_number() OVER (PARTITION BY order_id
+                             ORDER BY payment_value DESC NULLS LAST, payment_sequential) = 1),
+pay_sum AS (
+  SELECT p.order_id, sum(p.payment_value) AS payment_value,
+         max(p.payment_installments) AS payment_installments, any_value(t.payment_type) AS payment_type
+  FROM payments p JOIN top_pay t USING (order_id) GROUP BY p.order_id),
+state_sellers AS (SELECT seller_state, count(*) AS seller_state_seller_count FROM sells GROUP BY 1)"""
+
+ORDER_ITEM_SUMMARY_SQL = CLEAN_TABLES_SQL + _SUMMARIES_SQL + " SELECT * FROM item_sum"
+ORDER_PAYMENT_SUMMARY_SQL = CLEAN_TABLES_SQL + _SUMMARIES_SQL + " SELECT * FROM pay_sum"
+SELLERS_PER_STATE_SQL = CLEAN_TABLES_SQL + _SUMMARIES_SQL + " SELECT * FROM state_sellers"
+
+_DAYS = "(epoch_us({a}) - epoch_us({b})) / 86400000000.0"
+
+_FIRST_ORDER_ROWS_SQL = _SUMMARIES_SQL + """,
+first_orders AS (
+  SELECT * FROM (
+    SELECT c.customer_unique_id, c.customer_state, c.customer_zip_code_prefix, o.*,
+           count(*) OVER (PARTITION BY c.customer_unique_id) AS num_orders,
+           row_number() OVER (PARTITION BY c.customer_unique_id
+                              ORDER BY o.order_purchase_timestamp ASC NULLS FIRST, o.order_id) AS rn
+    FROM orders o JOIN customers c USING (customer_id)) WHERE rn = 1),
+bounds AS (
+  SELECT CAST(date_trunc('month', d) - INTERVAL 3 MONTH + to_days(CAST(day(d) - 1 AS INTEGER))
+              AS TIMESTAMP) AS cutoff
+  FROM (SELECT CAST(max(order_purchase_timestamp) AS DATE) AS d FROM orders)),
+fo AS (
+  SELECT f.*, b.cutoff FROM first_orders f, bounds b
+  WHERE f.order_delivered_customer_date IS NOT NULL AND f.order_purchase_timestamp IS NOT NULL),
+feat AS (
+  SELECT fo.customer_unique_id, fo.customer_state, fo.order_purchase_timestamp AS first_order_date,
+         fo.order_purchase_timestamp < fo.cutoff AS is_train,
+         i.num_items, i.items_price, i.freight_value, i.product_category,
+         p.payment_value, p.payment_installments, p.payment_type,
+         CASE WHEN """ + _DAYS.format(a="r.review_creation_date", b="fo.order_delivered_customer_date") + """ <= 30
+              THEN r.review_score END AS review_score,
+         """ + _DAYS.format(a="r.review_creation_date", b="fo.order_delivered_customer_date") + """ AS review_delay_days,
+         """ + _DAYS.format(a="fo.order_delivered_customer_date", b="fo.order_purchase_timestamp") + """ AS delivery_time_days,
+         """ + _DAYS.format(a="fo.order_delivered_customer_date", b="fo.order_estimated_delivery_date") + """ AS delivery_delay_days,
+         cg.geolocation_lat AS customer_lat, cg.geolocation_lng AS customer_lng,
+         s.seller_state, sg.geolocation_lat AS seller_lat, sg.geolocation_lng AS seller_lng,
+         ss.seller_state_seller_count,
+         CASE WHEN fo.num_orders > 1 THEN 1 ELSE 0 END AS repeat_purchase
+  FROM fo
+  LEFT JOIN item_sum i ON i.order_id = fo.order_id
+  LEFT JOIN pay_sum p ON p.order_id = fo.order_id
+  LEFT JOIN reviews r ON r.order_id = fo.order_id
+  LEFT JOIN geo cg ON cg.geolocation_zip_code_prefix = fo.customer_zip_code_prefix
+  LEFT JOIN sells s ON s.seller_id = i.seller_id
+  LEFT JOIN geo sg ON sg.geolocation_zip_code_prefix = s.seller_zip_code_prefix
+  LEFT JOIN state_sellers ss ON ss.seller_state = s.seller_state)"""
+
+REPEAT_PURCHASE_FEATURES_SQL = CLEAN_TABLES_SQL + _FIRST_ORDER_ROWS_SQL + """
+SELECT """ + ", ".join(TRAINING_COLUMNS) + " FROM feat WHERE is_train"
+
+SCORING_CANDIDATES_SQL = CLEAN_TABLES_SQL + _FIRST_ORDER_ROWS_SQL + """
+SELECT """ + ", ".join(CANDIDATE_COLUMNS) + " FROM feat WHERE NOT is_train"
+
+_HAVERSINE_SQL = """2 * 6371.0 * asin(least(1.0, sqrt(
+    pow(sin(radians({lat2} - {lat1}) / 2), 2)
+    + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lng2} - {lng1}) / 2), 2))))"""
+
+MODEL_FEATURES_GEO_SQL = CLEAN_TABLES_SQL + _FIRST_ORDER_ROWS_SQL + """
+SELECT """ + ", ".join(TRAINING_COLUMNS) + """,
+  CASE WHEN customer_lat IS NOT NULL AND customer_lng IS NOT NULL AND seller_lat IS NOT NULL
+            AND seller_lng IS NOT NULL THEN """ + _HAVERSINE_SQL.format(
+    lat1="customer_lat", lng1="customer_lng", lat2="seller_lat", lng2="seller_lng") + """ END
+    AS customer_seller_distance_km,
+  CAST(customer_state = seller_state AS DOUBLE) AS same_state
+FROM feat WHERE is_train"""
+
+SEGMENTATION_ORDER_FEATURES_SQL = CLEAN_TABLES_SQL + _SUMMARIES_SQL + """
+SELECT c.customer_unique_id, o.order_id, o.order_purchase_timestamp,
+       o.order_delivered_customer_date, i.freight_value, p.payment_value,
+       p.payment_installments, r.review_score, cg.geolocation_lat AS customer_lat,
+       cg.geolocation_lng AS customer_lng, sg.geolocation_lat AS seller_lat,
+       sg.geolocation_lng AS seller_lng
+FROM orders o JOIN customers c USING (customer_id)
+LEFT JOIN item_sum i ON i.order_id = o.order_id
+LEFT JOIN pay_sum p ON p.order_id = o.order_id
+LEFT JOIN reviews r ON r.order_id = o.order_id
+LEFT JOIN geo cg ON cg.geolocation_zip_code_prefix = c.customer_zip_code_prefix
+LEFT JOIN sells s ON s.seller_id = i.seller_id
+LEFT JOIN geo sg ON sg.geolocation_zip_code_prefix = s.seller_zip_code_prefix"""
+
+CUSTOMER_RFM_SQL = """
+WITH seg AS (""" + SEGMENTATION_ORDER_FEATURES_SQL + """),
+snap AS (SELECT max(order_purchase_timestamp) + INTERVAL 1 DAY AS snapshot FROM seg),
+per AS (
+  SELECT customer_unique_id, order_id, order_purchase_timestamp, payment_value, review_score,
+         freight_value, payment_installments,
+         floor((epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp))
+               / 86400000000.0) AS delivery_time_days,
+         CASE WHEN customer_lat IS NOT NULL AND customer_lng IS NOT NULL AND seller_lat IS NOT NULL
+                   AND seller_lng IS NOT NULL THEN """ + _HAVERSINE_SQL.format(
+    lat1="customer_lat", lng1="customer_lng", lat2="seller_lat", lng2="seller_lng") + """ END
+           AS distance_km
+  FROM seg WHERE customer_unique_id IS NOT NULL)
+SELECT customer_unique_id,
+       CAST(floor((epoch_us(max(snapshot)) - epoch_us(max(order_purchase_timestamp)))
+                  / 86400000000.0) AS BIGINT) AS recency_days,
+       count(DISTINCT order_id) AS frequency, coalesce(sum(payment_value), 0) AS monetary,
+       avg(review_score) AS avg_review_score, avg(delivery_time_days) AS avg_delivery_time_days,
+       avg(freight_value) AS avg_freight_value,
+       avg(payment_installments) AS avg_payment_installments, avg(distance_km) AS avg_distance_km
+FROM per, snap GROUP BY customer_unique_id"""

@@ -138,3 +138,71 @@ CLEANERS = {
     "geolocation": ("geolocation", clean_geolocation),
     "sellers": ("sellers", clean_sellers),
 }
+
+
+# Reference SQL (DuckDB) of the cleaned tables over the raw extracts, used to
+# check the jobs above.  It is a WITH-list prefix: queries append their own
+# CTEs and final SELECT.
+_TS = "'%Y-%m-%d %H:%M:%S'"
+CLEAN_TABLES_SQL = f"""
+WITH orders AS (
+  SELECT order_id, customer_id, order_status,
+    try_strptime(order_purchase_timestamp, {_TS}) AS order_purchase_timestamp,
+    try_strptime(order_approved_at, {_TS}) AS order_approved_at,
+    order_approved_at AS order_approved_raw,
+    try_strptime(order_delivered_carrier_date, {_TS}) AS order_delivered_carrier_date,
+    try_strptime(order_delivered_customer_date, {_TS}) AS order_delivered_customer_date,
+    try_strptime(order_estimated_delivery_date, {_TS}) AS order_estimated_delivery_date
+  FROM shop_orders
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY order_id
+    ORDER BY loaded_at DESC,
+             (try_strptime(order_delivered_customer_date, {_TS}) IS NOT NULL) DESC,
+             order_status DESC) = 1
+),
+customers AS (
+  SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state
+  FROM shop_customers WHERE customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id) = 1
+),
+items AS (
+  SELECT order_id, order_item_id, product_id, seller_id,
+    try_strptime(shipping_limit_date, {_TS}) AS shipping_limit_date, price, freight_value
+  FROM order_items WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id, order_item_id) = 1
+),
+payments AS (
+  SELECT order_id, payment_sequential, payment_type, payment_installments, payment_value
+  FROM order_payments WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id, payment_sequential) = 1
+),
+reviews AS (
+  SELECT order_id, review_id, review_score, review_comment_title, review_comment_message,
+    try_strptime(review_creation_date, {_TS}) AS review_creation_date,
+    try_strptime(review_answer_timestamp, {_TS}) AS review_answer_timestamp
+  FROM order_reviews WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY order_id
+    ORDER BY (try_strptime(review_creation_date, {_TS}) IS NULL) DESC,
+             try_strptime(review_creation_date, {_TS}) DESC NULLS LAST,
+             try_strptime(review_answer_timestamp, {_TS}) DESC NULLS LAST,
+             review_id DESC) = 1
+),
+prods AS (
+  SELECT product_id, product_category_name, product_photos_qty, product_weight_g
+  FROM products WHERE product_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY product_id) = 1
+),
+sells AS (
+  SELECT seller_id, seller_zip_code_prefix, seller_city, seller_state
+  FROM sellers WHERE seller_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY seller_id
+                             ORDER BY seller_zip_code_prefix, seller_city, seller_state) = 1
+),
+geo AS (
+  SELECT geolocation_zip_code_prefix, avg(geolocation_lat) AS geolocation_lat,
+         avg(geolocation_lng) AS geolocation_lng
+  FROM geolocation WHERE geolocation_zip_code_prefix IS NOT NULL
+  GROUP BY geolocation_zip_code_prefix
+)"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import bad_time
 from shoplens.plans.tables import catalog
-from shoplens.sources.clean import CLEANERS
+from shoplens.sources.clean import CLEAN_TABLES_SQL, CLEANERS
 from shoplens.sources.raw import ORDER_TIME_COLUMNS, REVIEW_TIME_COLUMNS
 from shoplens.sources.sinks import write_table
 
@@ -130,3 +130,34 @@ def bad_timestamps_from(t) -> DataFrame:
 def bad_timestamp_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Quarantine raw order/review time texts that are present but unparsable."""
     return write_table(bad_timestamps_from(catalog(spark, base)), "bad_timestamps", "quarantine")
+
+
+# Reference SQL (DuckDB) of each load over the raw extracts.
+LOAD_ORDERS_SQL = CLEAN_TABLES_SQL + " SELECT * FROM orders"
+LOAD_CUSTOMERS_SQL = CLEAN_TABLES_SQL + " SELECT * FROM customers"
+LOAD_ORDER_ITEMS_SQL = CLEAN_TABLES_SQL + " SELECT * FROM items"
+LOAD_ORDER_PAYMENTS_SQL = CLEAN_TABLES_SQL + " SELECT * FROM payments"
+LOAD_ORDER_REVIEWS_SQL = CLEAN_TABLES_SQL + " SELECT * FROM reviews"
+LOAD_PRODUCTS_SQL = CLEAN_TABLES_SQL + " SELECT * FROM prods"
+LOAD_SELLERS_SQL = CLEAN_TABLES_SQL + " SELECT * FROM sells"
+LOAD_GEOLOCATION_SQL = CLEAN_TABLES_SQL + " SELECT * FROM geo"
+ORPHAN_ORDER_LINES_SQL = CLEAN_TABLES_SQL + """
+SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, i.price, i.freight_value
+FROM items i WHERE NOT EXISTS (SELECT 1 FROM orders o WHERE o.order_id = i.order_id)"""
+BAD_TIMESTAMP_QUARANTINE_SQL = """
+WITH o AS (
+  SELECT 'shop_orders' AS source_table, order_id AS record_id, c.column_name, c.raw_value
+  FROM shop_orders,
+  LATERAL (VALUES ('order_purchase_timestamp', order_purchase_timestamp),
+                  ('order_approved_at', order_approved_at),
+                  ('order_delivered_carrier_date', order_delivered_carrier_date),
+                  ('order_delivered_customer_date', order_delivered_customer_date),
+                  ('order_estimated_delivery_date', order_estimated_delivery_date)) c(column_name, raw_value)
+), r AS (
+  SELECT 'order_reviews' AS source_table, review_id AS record_id, c.column_name, c.raw_value
+  FROM order_reviews,
+  LATERAL (VALUES ('review_creation_date', review_creation_date),
+                  ('review_answer_timestamp', review_answer_timestamp)) c(column_name, raw_value)
+)
+SELECT * FROM (SELECT * FROM o UNION ALL SELECT * FROM r)
+WHERE raw_value IS NOT NULL AND try_strptime(raw_value, '%Y-%m-%d %H:%M:%S') IS NULL"""
