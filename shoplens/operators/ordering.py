@@ -30,11 +30,18 @@ def _range_index(df: DataFrame, key: str, descending: bool, total_rows: int,
     cuts = sorted(set(df.where(F.col(key).isNotNull()).approxQuantile(key, probs, 0.001)))
     if not cuts:
         return F.lit(0)
-    arr = F.array(*[F.lit(float(c)) for c in cuts])
     k = F.col(key)
-    if descending:
-        return F.size(F.filter(arr, lambda b: k < b))
-    return F.size(F.filter(arr, lambda b: b <= k))
+    at_or_below = _count_cuts_at_or_below(k, [float(c) for c in cuts], 0, len(cuts))
+    return F.lit(len(cuts)) - at_or_below if descending else at_or_below
+
+
+def _count_cuts_at_or_below(k: Column, cuts: list[float], lo: int, hi: int) -> Column:
+    """Number of sorted ``cuts`` <= k, as a balanced binary search of CASE tests."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi + 1) // 2
+    return F.when(k >= F.lit(cuts[mid - 1]), _count_cuts_at_or_below(k, cuts, mid, hi)).otherwise(
+        _count_cuts_at_or_below(k, cuts, lo, mid - 1))
 
 
 def ordered_totals(df: DataFrame, key: str, *, descending: bool = False,
