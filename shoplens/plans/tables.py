@@ -91,3 +91,11 @@ def catalog(spark: SparkSession, base: str, fmt: str = "parquet") -> Tables:
     if key not in _CATALOGS:
         _CATALOGS[key] = Tables(spark, base, fmt)
     return _CATALOGS[key]
+
+
+def reset_catalogs() -> None:
+    """Drop every shared catalog and release its cached frames."""
+    for t in list(_CATALOGS.values()):
+        for df in t._frames.values():
+            df.unpersist()
+    _CATALOGS.clear()
