@@ -11,10 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.ordering import ordered_totals
+from shoplens.operators.scalars import with_scalars
 
 TOP_SHARES = (0.1, 0.2)
 
@@ -57,7 +58,7 @@ def score_metrics_from(scored: DataFrame, score: str = "repeat_probability",
         F.count(F.lit(1)).alias("n"),
         *[F.sum(F.when(F.col("rank") <= F.floor(F.col("n") * k), F.col(label)).otherwise(0))
           .alias(f"hit{int(k * 100)}") for k in TOP_SHARES])
-    out = core.crossJoin(caps)
+    out = with_scalars(core, caps)
     pos = F.col("positives")
     return out.select(
         F.col("n").cast("long"), pos.cast("long").alias("positives"),
@@ -91,12 +92,10 @@ def bootstrap_metrics(scored: DataFrame, resamples: int = 1000, seed: int = 42,
     resample table is ``resamples`` times the test set; resamples with one
     class only are dropped.
     """
-    spark: SparkSession = scored.sparkSession
-    reps = spark.range(resamples).select(F.col("id").cast("int").alias("rep"))
     h = F.xxhash64(F.col(id_col), F.col("rep"), F.lit(seed))
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
-    rows = (scored.select(id_col, score, F.col(label).cast("int").alias(label))
-            .crossJoin(F.broadcast(reps))
+    rows = (scored.select(id_col, score, F.col(label).cast("int").alias(label),
+                          F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("rep"))
             .withColumn("w", _poisson_one(u))
             .where(F.col("w") > 0))
     rows = rows.persist()
@@ -131,7 +130,7 @@ def bootstrap_intervals(scored: DataFrame, resamples: int = 1000, alpha: float =
     qs = F.array(F.lit(alpha / 2), F.lit(1 - alpha / 2))
     stats = per.agg(F.count(F.lit(1)).alias("n_used"),
                     *[F.percentile(m, qs).alias(m) for m in METRICS])
-    joined = point.crossJoin(stats.withColumnsRenamed({m: f"b_{m}" for m in METRICS}))
+    joined = with_scalars(point, stats.withColumnsRenamed({m: f"b_{m}" for m in METRICS}))
     stack = ", ".join(f"'{m}', {m}, b_{m}[0], b_{m}[1]" for m in METRICS)
     return joined.select(
         F.expr(f"stack({len(METRICS)}, {stack}) as (metric, point, ci_low, ci_high)"),

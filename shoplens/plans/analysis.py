@@ -18,6 +18,7 @@ from shoplens.functions.distributions import clean, corr_p_value, t_two_sided
 from shoplens.operators.contingency import chi_square, cramers_v
 from shoplens.operators.ordering import ordered_totals
 from shoplens.operators.quantiles import exact_quantiles, exact_quantile_values
+from shoplens.operators.scalars import with_scalars
 from shoplens.plans.features import (TRAINING_COLUMNS, model_features_geo_from,
                                      repeat_purchase_features_from, scoring_candidates_from,
                                      censoring_cutoff, first_order_per_person_from)
@@ -118,9 +119,9 @@ def cutoff_window_checks(spark: SparkSession, base: str) -> DataFrame:
     first = first_order_per_person_from(t).select("customer_unique_id", "first_purchase_ts")
 
     def gaps(pop: DataFrame, name: str) -> DataFrame:
-        rows = (pop.select("customer_unique_id").join(first, "customer_unique_id")
-                .crossJoin(F.broadcast(bounds))
-                .select(floor_days("max_purchase", "first_purchase_ts").alias("gap")))
+        joined = pop.select("customer_unique_id").join(first, "customer_unique_id")
+        rows = with_scalars(joined, bounds).select(
+            floor_days("max_purchase", "first_purchase_ts").alias("gap"))
         return rows.agg(F.count(F.lit(1)).alias("persons"), F.min("gap").alias("min_gap_days"),
                         F.max("gap").alias("max_gap_days")).select(F.lit(name).alias("population"), "*")
 
@@ -206,7 +207,7 @@ def class_balance(spark: SparkSession, base: str, column: str = LABEL) -> DataFr
     counts = g.groupBy(F.col(column).cast("string").alias("value")).agg(
         F.count(F.lit(1)).alias("count"))
     total = g.agg(F.count(F.lit(1)).alias("__all"))
-    return (counts.crossJoin(total)
+    return (with_scalars(counts, total)
             .select("value", "count", (F.col("count") * 100.0 / F.col("__all")).alias("pct"))
             .orderBy(F.col("count").desc(), F.col("value").asc_nulls_last()))
 

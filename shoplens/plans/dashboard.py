@@ -7,10 +7,11 @@ aggregates so the order table is scanned once per question.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import cents, pct_round, ratio_round
+from shoplens.operators.scalars import with_scalars
 from shoplens.plans.tables import Tables, catalog
 from shoplens.sources.clean import CLEAN_TABLES_SQL
 
@@ -144,7 +145,7 @@ def cohort_retention_summary(spark: SparkSession, base: str, cohorts=None) -> Da
         F.sum("customers_active_month_2").alias("a2"),
         F.sum("cohort_size").alias("n"))
     median = rows.agg(F.median("retention_month_1_pct").alias("median_retention_month_1_pct"))
-    return pooled.crossJoin(median).select(
+    return with_scalars(pooled, median).select(
         F.when(F.col("n") > 0, F.col("a1") * 100.0 / F.col("n")).alias("retention_month_1_pct"),
         F.when(F.col("n") > 0, F.col("a2") * 100.0 / F.col("n")).alias("retention_month_2_pct"),
         F.col("median_retention_month_1_pct").cast("double"))
@@ -191,6 +192,34 @@ def top_payment_states(spark: SparkSession, base: str, n: int = 10) -> DataFrame
             .select("customer_state", "avg_payment_val", "num_orders"))
 
 
+def seller_concentration(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """The n sellers with the most order lines and their share of all lines and revenue.
+
+    Lines and revenue (in whole cents) are summed per seller with a map-side
+    partial aggregate, so the seller holding a tenth of all lines costs one
+    row per task before the shuffle.  Shares are over every cleaned line,
+    lines without a seller included; the running share shows how much of the
+    marketplace the leading sellers hold together.
+    """
+    t = catalog(spark, base)
+    items = t.items.select("seller_id", cents("price").alias("cents"))
+    totals = items.agg(F.count(F.lit(1)).alias("__lines"), F.sum("cents").alias("__cents"))
+    per_seller = (items.where(F.col("seller_id").isNotNull()).groupBy("seller_id")
+                  .agg(F.count(F.lit(1)).alias("lines"), F.sum("cents").alias("cents")))
+    top = per_seller.orderBy(F.col("lines").desc(), F.col("seller_id").asc()).limit(n)
+    ranked = with_scalars(top, totals).withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.col("lines").desc(), F.col("seller_id").asc())))
+    running = F.sum("lines").over(Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, 0))
+    states = t.sellers.select("seller_id", "seller_state")
+    return (ranked.join(states, "seller_id", "left")
+            .select(F.col("rank").cast("int"), "seller_id", "seller_state",
+                    F.col("lines").cast("long"), (F.col("cents") / 100.0).alias("revenue"),
+                    (F.col("lines") * 100.0 / F.col("__lines")).alias("line_share_pct"),
+                    (F.col("cents") * 100.0 / F.col("__cents")).alias("revenue_share_pct"),
+                    (running * 100.0 / F.col("__lines")).alias("cumulative_line_share_pct"))
+            .orderBy("rank"))
+
+
 def orders_by_month_from(orders: DataFrame) -> DataFrame:
     return (orders.groupBy(F.date_format("order_purchase_timestamp", "yyyy-MM").alias("month"))
             .agg(F.count(F.lit(1)).alias("order_count"))
@@ -219,7 +248,7 @@ def kpi_overview(spark: SparkSession, base: str) -> DataFrame:
                   .alias("avg_order_value")))
     labels = repeat_purchase_features_from(t).agg(
         pct_round(F.sum("repeat_purchase"), F.count(F.lit(1)), 1).alias("repeat_purchase_rate_pct"))
-    return (totals.crossJoin(buyers).crossJoin(money).crossJoin(labels)
+    return (with_scalars(with_scalars(with_scalars(totals, buyers), money), labels)
             .select(F.col("total_orders").cast("long"),
                     F.col("total_unique_customers").cast("long"),
                     "avg_order_value", "repeat_purchase_rate_pct"))
@@ -332,3 +361,19 @@ d AS (SELECT CAST(g.generate_series AS DATE) AS date
 SELECT date, year(date) AS year, month(date) AS month_no, strftime(date, '%B') AS month_name,
        quarter(date) AS quarter_no, 'Qtr ' || quarter(date) AS quarter, day(date) AS day
 FROM d ORDER BY date"""
+
+SELLER_CONCENTRATION_SQL = CLEAN_TABLES_SQL + """,
+li AS (SELECT seller_id, CAST(round(price * 100) AS BIGINT) AS cents FROM items),
+tot AS (SELECT count(*) AS all_lines, sum(cents) AS all_cents FROM li),
+per AS (SELECT seller_id, count(*) AS lines, sum(cents) AS cents
+        FROM li WHERE seller_id IS NOT NULL GROUP BY seller_id),
+top AS (SELECT *, row_number() OVER (ORDER BY lines DESC, seller_id) AS rank FROM per
+        QUALIFY rank <= 10)
+SELECT CAST(top.rank AS INTEGER) AS rank, top.seller_id, s.seller_state, top.lines,
+       top.cents / 100.0 AS revenue,
+       top.lines * 100.0 / (SELECT all_lines FROM tot) AS line_share_pct,
+       top.cents * 100.0 / (SELECT all_cents FROM tot) AS revenue_share_pct,
+       sum(top.lines) OVER (ORDER BY top.rank) * 100.0 / (SELECT all_lines FROM tot)
+         AS cumulative_line_share_pct
+FROM top LEFT JOIN sells s USING (seller_id)
+ORDER BY rank"""

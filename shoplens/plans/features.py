@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import (floor_days, fractional_days, haversine_km,
                                         same_value_flag)
+from shoplens.operators.scalars import with_scalars
 from shoplens.plans.tables import Tables, catalog
 from shoplens.sources.clean import CLEAN_TABLES_SQL
 
@@ -136,7 +137,7 @@ def _first_order_features(t: Tables, side: str) -> DataFrame:
     bounds = censoring_cutoff(t.orders).select("cutoff")
     ts = F.col("first_purchase_ts")
     in_side = ts < F.col("cutoff") if side == "train" else ts >= F.col("cutoff")
-    people = (first.crossJoin(F.broadcast(bounds))
+    people = (with_scalars(first, bounds)
               .where(F.col("delivered").isNotNull() & ts.isNotNull() & in_side)
               .drop("cutoff"))
 
@@ -279,7 +280,7 @@ def customer_rfm_from(t: Tables) -> DataFrame:
             F.avg("freight_value").alias("avg_freight_value"),
             F.avg("payment_installments").alias("avg_payment_installments"),
             F.avg("distance_km").alias("avg_distance_km"))
-        return per_person.crossJoin(F.broadcast(snapshot)).select(
+        return with_scalars(per_person, snapshot).select(
             "customer_unique_id",
             floor_days(F.col("snapshot"), F.col("last_purchase")).alias("recency_days"),
             F.col("frequency").cast("long"), "monetary", "avg_review_score",

@@ -207,12 +207,20 @@ def cv_average_precision(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- likelihood-ratio test
 
+# Newton steps for the likelihood-ratio fits: IRLS on the canonical logit link
+# is Newton's method, stopped after 35 steps or a 1e-8 change, as a standard
+# Newton logit fit does.  With quasi-separated interaction columns the
+# coefficients drift on while the deviance has settled.
+MLE_MAX_STEPS = 35
+MLE_TOL = 1e-8
+
+
 def _mle_deviance(design: Design, rows: DataFrame) -> float:
     """Deviance (-2 log-likelihood) of the unpenalised, unweighted logit MLE."""
     data = _sized(design.features(rows, [ID, LABEL]).withColumn("label", F.col(LABEL).cast("double")))
     try:
         glr = GeneralizedLinearRegression(family="binomial", link="logit", regParam=0.0,
-                                          maxIter=100, tol=1e-10)
+                                          maxIter=MLE_MAX_STEPS, tol=MLE_TOL)
         dev = glr.fit(data).summary.deviance
     except Exception:
         lr = LogisticRegression(regParam=0.0, standardization=False, maxIter=1000, tol=1e-12)
@@ -228,12 +236,14 @@ def _mle_deviance(design: Design, rows: DataFrame) -> float:
 
 def lr_test_from(t: Tables) -> dict:
     def build():
+        from concurrent.futures import ThreadPoolExecutor
         train = _rows(t, "train").persist()
         design = fit_design(train, False)
-        d_base = _mle_deviance(design, train)
-        d_full = _mle_deviance(design.with_options(interactions=True), train)
+        full = design.with_options(interactions=True)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            d_base, d_full = pool.map(lambda d: _mle_deviance(d, train), [design, full])
         cat_cols = [c for c in design.names if c.startswith("cat__")]
-        dof = len(design.with_options(interactions=True).names) - len(design.names)
+        dof = len(full.names) - len(design.names)
         lr = d_base - d_full
         return {"lr": lr, "dof": dof, "p_value": chi2_sf(max(lr, 0.0), dof),
                 "deviance_base": d_base, "deviance_full": d_full, "_cats": len(cat_cols)}
