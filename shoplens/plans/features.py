@@ -207,11 +207,13 @@ def add_geo_features(df: DataFrame) -> DataFrame:
 
 
 def model_features_geo_from(t: Tables) -> DataFrame:
-    return t.memo("features:geo", lambda: add_geo_features(repeat_purchase_features_from(t)))
+    return t.memo("features:geo", lambda: add_geo_features(repeat_purchase_features_from(t)),
+                  cut=True)
 
 
 def candidate_features_geo_from(t: Tables) -> DataFrame:
-    return t.memo("features:score_geo", lambda: add_geo_features(scoring_candidates_from(t)))
+    return t.memo("features:score_geo", lambda: add_geo_features(scoring_candidates_from(t)),
+                  cut=True)
 
 
 def model_features_geo(spark: SparkSession, base: str) -> DataFrame:

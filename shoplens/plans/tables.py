@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.session import checkpoint_dir
 from shoplens.sources.clean import CLEANERS
 from shoplens.sources.raw import read_raw
 
@@ -16,7 +17,10 @@ class Tables:
     A cleaned table (or a derived frame registered with :meth:`memo`) is
     built once per catalog.  With ``persist`` on, it is cached with Spark's
     memory-and-disk storage so the jobs of one run reuse it; a lost executor
-    recomputes its blocks from the (deterministic) plan.
+    recomputes its blocks from the (deterministic) plan.  Frames registered
+    with ``cut=True`` feed iterative model fits; they are checkpointed to the
+    shared ``spark.checkpoint.dir`` instead, so a lost executor re-reads
+    files rather than replaying the whole feature build.
     """
 
     def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet",
@@ -37,10 +41,13 @@ class Tables:
         raw_name, cleaner = CLEANERS[table]
         return self.memo(f"clean:{table}", lambda: cleaner(self.raw(raw_name)))
 
-    def memo(self, key: str, build) -> DataFrame:
+    def memo(self, key: str, build, cut: bool = False) -> DataFrame:
         if key not in self._frames:
             df = build()
-            if self.persist:
+            if self.persist and cut:
+                checkpoint_dir(self.spark)
+                df = df.checkpoint(eager=True)
+            elif self.persist:
                 df = df.persist()
             self._frames[key] = df
         return self._frames[key]
@@ -97,5 +104,6 @@ def reset_catalogs() -> None:
     """Drop every shared catalog and release its cached frames."""
     for t in list(_CATALOGS.values()):
         for df in t._frames.values():
-            df.unpersist()
+            if df.storageLevel.useMemory or df.storageLevel.useDisk:
+                df.unpersist()
     _CATALOGS.clear()

@@ -45,8 +45,9 @@ def get_spark(master: str | None = None, app_name: str = "shoplens",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a laptop or a test run) a fresh scratch folder
-    is created and registered, so ``DataFrame.checkpoint()`` works everywhere.
+    When the setting is absent in local mode (a laptop or a test run) a fresh
+    scratch folder is created and registered.  On a cluster a machine-local
+    folder would vanish with its executor, so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,6 +55,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor shares")
         configured = tempfile.mkdtemp(prefix="shoplens-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
