@@ -13,12 +13,13 @@ from datetime import datetime
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import display_name
 from shoplens.functions.distributions import chi2_sf, clean, normal_two_sided
 from shoplens.operators.ordering import ordered_totals, rank_and_decile
+from shoplens.operators.scalars import with_scalars
 from shoplens.operators.scoring import auc_ap, bootstrap_intervals, score_metrics_from
 from shoplens.plans.design import LABEL, NUMERIC_FEATURES, Design, fit_design
 from shoplens.plans.features import candidate_features_geo_from, model_features_geo_from
@@ -418,6 +419,33 @@ def rank_and_decile_scores(spark: SparkSession, base: str) -> DataFrame:
     return rank_and_decile(scored)
 
 
+def candidate_decile_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per decile of the scored live candidates: size, share, score range and
+    expected repeat buyers (the sum of probabilities) -- the table a campaign
+    planner reads to pick how deep into the ranking to go.
+
+    One grouped pass over the scored table; the overall count enters as a
+    literal, and the running share of expected buyers is a window over the
+    ten decile rows only.
+    """
+    scored = score_candidates(spark, base)
+    p = F.col("repeat_probability")
+    per = scored.groupBy("decile").agg(
+        F.count(F.lit(1)).alias("persons"), F.avg(p).alias("mean_probability"),
+        F.min(p).alias("min_probability"), F.max(p).alias("max_probability"),
+        F.sum(p).alias("expected_repeat_buyers"))
+    totals = scored.agg(F.count(F.lit(1)).alias("__n"), F.sum(p).alias("__expected"))
+    upto = Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, 0)
+    return (with_scalars(per, totals)
+            .select(F.col("decile").cast("int"), F.col("persons").cast("long"),
+                    (F.col("persons") * 100.0 / F.col("__n")).alias("share_of_persons_pct"),
+                    "mean_probability", "min_probability", "max_probability",
+                    "expected_repeat_buyers",
+                    (F.sum("expected_repeat_buyers").over(upto) * 100.0 / F.col("__expected"))
+                    .alias("cumulative_expected_share_pct"))
+            .orderBy("decile"))
+
+
 def score_metrics(spark: SparkSession, base: str) -> DataFrame:
     """ROC-AUC, average precision and top-k capture on the test set."""
     return score_metrics_from(test_scores_from(catalog(spark, base)))

@@ -198,3 +198,41 @@ def test_elbow_k1_is_total_sum_of_squares(spark, sf001):
     el = {r.k: r.inertia for r in segmentation.elbow_inertia(spark, sf001).collect()}
     assert math.isclose(el[1], ((Z - Z.mean(axis=0)) ** 2).sum(), rel_tol=1e-9)
     assert all(el[k] >= 0 for k in el) and el[10] < el[1]
+
+
+def test_candidate_decile_summary_matches_scored_rows(spark, sf001):
+    scored = propensity.score_candidates(spark, sf001).toPandas()
+    summary = {r.decile: r for r in propensity.candidate_decile_summary(spark, sf001).collect()}
+    by = scored.groupby("decile")["repeat_probability"]
+    assert set(summary) == set(by.groups)
+    total = scored["repeat_probability"].sum()
+    running = 0.0
+    for d in sorted(summary):
+        r, probs = summary[d], by.get_group(d)
+        running += probs.sum()
+        assert r.persons == len(probs)
+        assert math.isclose(r.share_of_persons_pct, len(probs) * 100.0 / len(scored))
+        assert math.isclose(r.mean_probability, probs.mean(), rel_tol=1e-9)
+        assert r.min_probability == probs.min() and r.max_probability == probs.max()
+        assert math.isclose(r.expected_repeat_buyers, probs.sum(), rel_tol=1e-9)
+        assert math.isclose(r.cumulative_expected_share_pct, running * 100.0 / total, rel_tol=1e-9)
+
+
+def test_segment_repeat_rates_match_members(spark, sf001):
+    t = catalog(spark, sf001)
+    seg = segmentation.kmeans_segments(spark, sf001).toPandas()
+    freq = segmentation.complete_cases_from(t).select("customer_unique_id", "frequency").toPandas()
+    labels = (propensity.model_features_geo_from(t).select("customer_unique_id", LABEL).toPandas())
+    m = seg.merge(freq, on="customer_unique_id").merge(labels, on="customer_unique_id", how="left")
+    got = {r.cluster: r for r in segmentation.segment_repeat_rates(spark, sf001).collect()}
+    assert set(got) == set(m["cluster"])
+    for c, g in m.groupby("cluster"):
+        r = got[c]
+        y = g[LABEL].dropna().astype(int)
+        assert r.persons == len(g) and r.labelled_persons == len(y)
+        assert r.repeat_buyers == int(y.sum())
+        if len(y):
+            assert math.isclose(r.repeat_rate_pct, y.mean() * 100.0, rel_tol=1e-9)
+        else:
+            assert r.repeat_rate_pct is None
+        assert math.isclose(r.multi_order_pct, (g["frequency"] >= 2).mean() * 100.0, rel_tol=1e-9)
