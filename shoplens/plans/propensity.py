@@ -147,7 +147,7 @@ def fitted_model(t: Tables, interactions: bool, fit_on: str = "train"):
 
 # ---------------------------------------------------------------- cross-validation
 
-CV_PARALLELISM = 5
+CV_PARALLELISM = 10
 
 
 def _fold_scores(train: DataFrame, inter: bool, k: int) -> tuple[float | None, float | None]:
