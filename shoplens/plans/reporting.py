@@ -3,6 +3,8 @@ log, and the two end-to-end jobs (dashboard refresh, modelling run)."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,6 +119,8 @@ def propensity_model_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 
+EXPORT_PARALLELISM = 3
+
 DASHBOARD_QUERIES = {
     "order_funnel": dashboard.order_funnel,
     "step_funnel": dashboard.step_funnel,
@@ -128,11 +132,17 @@ DASHBOARD_QUERIES = {
 
 
 def dashboard_export(spark: SparkSession, base: str) -> DataFrame:
-    """Refresh the dashboard: write each dashboard query as a table and one CSV file."""
-    rows = []
-    for name, query in DASHBOARD_QUERIES.items():
-        stored = export(query(spark, base), name)
-        rows.append((name, stored.count()))
+    """Refresh the dashboard: write each dashboard query as a table and one CSV file.
+
+    The exports are independent Spark jobs over the shared cleaned tables and
+    are submitted concurrently; the catalog builds each shared table once.
+    """
+    def run(item):
+        name, query = item
+        return name, export(query(spark, base), name).count()
+    run_stamp(spark)  # fix the run time before the exports run side by side
+    with ThreadPoolExecutor(max_workers=EXPORT_PARALLELISM) as pool:
+        rows = list(pool.map(run, DASHBOARD_QUERIES.items()))
     return spark.createDataFrame(rows, "export_name string, rows_written bigint")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.session import checkpoint_dir
@@ -33,6 +35,13 @@ class Tables:
         self.persist = persist
         self._frames: dict[str, DataFrame] = {}
         self._objects: dict[str, object] = {}
+        self._guard = threading.Lock()
+        self._key_locks: dict[str, threading.Lock] = {}
+
+    def _lock_for(self, key: str) -> threading.Lock:
+        """One lock per entry, so concurrent jobs build a shared frame once."""
+        with self._guard:
+            return self._key_locks.setdefault(key, threading.Lock())
 
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.base, table, self.fmt)
@@ -42,20 +51,26 @@ class Tables:
         return self.memo(f"clean:{table}", lambda: cleaner(self.raw(raw_name)))
 
     def memo(self, key: str, build, cut: bool = False) -> DataFrame:
-        if key not in self._frames:
-            df = build()
-            if self.persist and cut:
-                checkpoint_dir(self.spark)
-                df = df.checkpoint(eager=True)
-            elif self.persist:
-                df = df.persist()
-            self._frames[key] = df
+        if key in self._frames:
+            return self._frames[key]
+        with self._lock_for(f"frame:{key}"):
+            if key not in self._frames:
+                df = build()
+                if self.persist and cut:
+                    checkpoint_dir(self.spark)
+                    df = df.checkpoint(eager=True)
+                elif self.persist:
+                    df = df.persist()
+                self._frames[key] = df
         return self._frames[key]
 
     def keep(self, key: str, build):
         """Build a driver-side object (a fitted model, a small result) once."""
-        if key not in self._objects:
-            self._objects[key] = build()
+        if key in self._objects:
+            return self._objects[key]
+        with self._lock_for(f"object:{key}"):
+            if key not in self._objects:
+                self._objects[key] = build()
         return self._objects[key]
 
     # Shorthands for the cleaned tables.

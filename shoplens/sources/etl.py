@@ -3,6 +3,7 @@ integrity checks and quarantines that come with it."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from shoplens.sources.clean import CLEAN_TABLES_SQL, CLEANERS
 from shoplens.sources.raw import ORDER_TIME_COLUMNS, REVIEW_TIME_COLUMNS
 from shoplens.sources.sinks import write_table
 
+LOAD_PARALLELISM = 4
+
 
 def load_table(spark: SparkSession, base: str, table: str) -> DataFrame:
     """Clean one raw extract and replace the stored table ``table``."""
@@ -64,12 +67,14 @@ def etl_full_load(spark: SparkSession, base: str) -> DataFrame:
     """Run all eight loads; one row per written table with its row count.
 
     Each load replaces its table, so a rerun after a stop yields the same
-    tables.  Counts are taken from the stored files.
+    tables.  Counts are taken from the stored files.  The loads are
+    independent Spark jobs and are submitted concurrently, so small tables
+    do not wait behind large ones.
     """
-    rows = []
-    for table in CLEANERS:
-        stored = load_table(spark, base, table)
-        rows.append((table, stored.count()))
+    def run(table: str) -> tuple[str, int]:
+        return table, load_table(spark, base, table).count()
+    with ThreadPoolExecutor(max_workers=LOAD_PARALLELISM) as pool:
+        rows = list(pool.map(run, CLEANERS))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 
