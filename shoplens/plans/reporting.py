@@ -105,21 +105,28 @@ def propensity_model_job(spark: SparkSession, base: str) -> DataFrame:
     export is stamped with the same run tag and time.
     """
     run_stamp(spark, fresh=True)
-    outputs = {
-        "repeat_purchase_hypothesis_tests": hypothesis_tests_table(spark, base),
-        "repeat_purchase_odds_ratios": propensity.odds_ratio_table(spark, base),
-        "repeat_purchase_confidence_intervals": propensity.wald_intervals(spark, base),
-        "repeat_purchase_metric_confidence_intervals": propensity.bootstrap_metric_intervals(spark, base),
-        "repeat_purchase_model_metrics": propensity.model_metrics_row(spark, base),
-        "test_set_scores": propensity.test_set_scores(spark, base),
-        "scored_candidates": propensity.score_candidates(spark, base),
+    steps = {
+        "repeat_purchase_hypothesis_tests": hypothesis_tests_table,
+        "repeat_purchase_odds_ratios": propensity.odds_ratio_table,
+        "repeat_purchase_confidence_intervals": propensity.wald_intervals,
+        "repeat_purchase_metric_confidence_intervals": propensity.bootstrap_metric_intervals,
+        "repeat_purchase_model_metrics": propensity.model_metrics_row,
+        "test_set_scores": propensity.test_set_scores,
+        "scored_candidates": propensity.score_candidates,
     }
+    # The steps share the split, the CV choice and the fitted models through
+    # the catalog, which builds each of them once; the rest of each step is an
+    # independent Spark job, so the steps are submitted side by side.
+    with ThreadPoolExecutor(max_workers=MODEL_JOB_PARALLELISM) as pool:
+        futures = {name: pool.submit(step, spark, base) for name, step in steps.items()}
+        outputs = {name: f.result() for name, f in futures.items()}
     run_log(spark, base)
     rows = [(name, df.count()) for name, df in outputs.items()]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 
 EXPORT_PARALLELISM = 3
+MODEL_JOB_PARALLELISM = 4
 
 DASHBOARD_QUERIES = {
     "order_funnel": dashboard.order_funnel,

@@ -11,6 +11,7 @@ from shoplens.sources.clean import CLEANERS
 from shoplens.sources.raw import read_raw
 
 _CATALOGS: dict[tuple[int, str, str], "Tables"] = {}
+_CATALOGS_LOCK = threading.Lock()
 
 
 class Tables:
@@ -110,15 +111,17 @@ class Tables:
 def catalog(spark: SparkSession, base: str, fmt: str = "parquet") -> Tables:
     """The shared catalog for ``base`` in this session."""
     key = (id(spark), base, fmt)
-    if key not in _CATALOGS:
-        _CATALOGS[key] = Tables(spark, base, fmt)
-    return _CATALOGS[key]
+    with _CATALOGS_LOCK:
+        if key not in _CATALOGS:
+            _CATALOGS[key] = Tables(spark, base, fmt)
+        return _CATALOGS[key]
 
 
 def reset_catalogs() -> None:
     """Drop every shared catalog and release its cached frames."""
-    for t in list(_CATALOGS.values()):
-        for df in t._frames.values():
-            if df.storageLevel.useMemory or df.storageLevel.useDisk:
-                df.unpersist()
-    _CATALOGS.clear()
+    with _CATALOGS_LOCK:
+        for t in list(_CATALOGS.values()):
+            for df in t._frames.values():
+                if df.storageLevel.useMemory or df.storageLevel.useDisk:
+                    df.unpersist()
+        _CATALOGS.clear()
