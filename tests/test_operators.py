@@ -129,3 +129,31 @@ def test_tails_against_published_values():
     assert round(chi2_sf(81.465108, 55), 6) == 0.011736
     assert round(normal_two_sided(1.959964), 6) == 0.05
     assert math.isclose(t_two_sided(1.0, 1.0), 0.5, rel_tol=1e-12)
+
+
+def test_catalog_builds_shared_entries_once_under_concurrency(spark, sf001):
+    import threading
+    import time
+    from concurrent.futures import ThreadPoolExecutor
+
+    from shoplens.plans.tables import Tables, catalog
+
+    t = Tables(spark, sf001, persist=False)
+    calls = []
+    lock = threading.Lock()
+
+    def build():
+        with lock:
+            calls.append(1)
+        time.sleep(0.2)
+        return spark.range(3)
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        frames = list(pool.map(lambda _: t.memo("shared", build), range(8)))
+        objects = list(pool.map(lambda _: t.keep("fitted", lambda: (calls.append(1), object())[1]),
+                                range(8)))
+    assert len(calls) == 2
+    assert all(f is frames[0] for f in frames) and all(o is objects[0] for o in objects)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        catalogs = list(pool.map(lambda _: catalog(spark, sf001 + "/"), range(8)))
+    assert all(c is catalogs[0] for c in catalogs)
