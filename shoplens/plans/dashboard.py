@@ -220,6 +220,35 @@ def seller_concentration(spark: SparkSession, base: str, n: int = 10) -> DataFra
             .orderBy("rank"))
 
 
+def late_delivery_by_state(spark: SparkSession, base: str) -> DataFrame:
+    """Delivered orders per customer state, the share delivered after the
+    promised date, and the mean days late of those late orders.
+
+    An order is late when its delivery falls on a calendar day after the
+    estimated (always midnight) date, so a delivery during the promised day
+    is on time.  One pass over the delivered orders with a map-side partial
+    aggregate per state; customers join one row per order.  Orders whose
+    customer has no state form their own NULL group, listed last.
+    """
+    t = catalog(spark, base)
+    delivered = t.orders.where(F.col("order_delivered_customer_date").isNotNull())
+    days_late = F.datediff(F.to_date("order_delivered_customer_date"),
+                           F.to_date("order_estimated_delivery_date"))
+    rows = (delivered.select("customer_id", days_late.alias("days_late"))
+            .join(t.customers.select("customer_id", "customer_state"), "customer_id"))
+    late = F.col("days_late") > 0
+    per_state = rows.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.sum(late.cast("long")).alias("late_orders"),
+        F.sum(F.when(late, F.col("days_late"))).alias("late_days"))
+    return (per_state.select(
+                "customer_state", F.col("delivered_orders").cast("long"),
+                F.col("late_orders").cast("long"),
+                pct_round(F.col("late_orders"), F.col("delivered_orders"), 2).alias("late_pct"),
+                ratio_round(F.col("late_days"), F.col("late_orders"), 2).alias("avg_days_late"))
+            .orderBy(F.col("late_pct").desc(), F.col("customer_state").asc_nulls_last()))
+
+
 def orders_by_month_from(orders: DataFrame) -> DataFrame:
     return (orders.groupBy(F.date_format("order_purchase_timestamp", "yyyy-MM").alias("month"))
             .agg(F.count(F.lit(1)).alias("order_count"))
@@ -377,3 +406,19 @@ SELECT CAST(top.rank AS INTEGER) AS rank, top.seller_id, s.seller_state, top.lin
          AS cumulative_line_share_pct
 FROM top LEFT JOIN sells s USING (seller_id)
 ORDER BY rank"""
+
+LATE_DELIVERY_BY_STATE_SQL = CLEAN_TABLES_SQL + """,
+d AS (SELECT c.customer_state,
+             date_diff('day', CAST(o.order_estimated_delivery_date AS DATE),
+                       CAST(o.order_delivered_customer_date AS DATE)) AS days_late
+      FROM orders o JOIN customers c USING (customer_id)
+      WHERE o.order_delivered_customer_date IS NOT NULL),
+g AS (SELECT customer_state, count(*) AS delivered_orders,
+             count(*) FILTER (WHERE days_late > 0) AS late_orders,
+             sum(days_late) FILTER (WHERE days_late > 0) AS late_days
+      FROM d GROUP BY customer_state)
+SELECT customer_state, delivered_orders, late_orders,
+       ((20000 * late_orders + delivered_orders) // (2 * delivered_orders)) / 100.0 AS late_pct,
+       CASE WHEN late_orders > 0
+            THEN ((200 * late_days + late_orders) // (2 * late_orders)) / 100.0 END AS avg_days_late
+FROM g ORDER BY late_pct DESC, customer_state NULLS LAST"""
