@@ -249,6 +249,56 @@ def late_delivery_by_state(spark: SparkSession, base: str) -> DataFrame:
             .orderBy(F.col("late_pct").desc(), F.col("customer_state").asc_nulls_last()))
 
 
+# Lateness bands in days after the promised date: (label, lowest day, highest day).
+LATENESS_BANDS = [
+    ("early", None, -1),
+    ("on time", 0, 0),
+    ("1-3 days late", 1, 3),
+    ("4-7 days late", 4, 7),
+    ("8-14 days late", 8, 14),
+    ("15+ days late", 15, None),
+]
+
+
+def review_score_by_lateness(spark: SparkSession, base: str) -> DataFrame:
+    """Mean review score and share of 1-2 star reviews by how late the order arrived.
+
+    Delivered orders with a scored review (the latest review per order) are
+    banded by calendar days between the promised and the actual delivery
+    day (orders whose promised date is unknown are left out, as are bands
+    with no orders).  The mean is rounded to four
+    places with exact integer arithmetic.
+    """
+    t = catalog(spark, base)
+    days_late = F.datediff(F.to_date("order_delivered_customer_date"),
+                           F.to_date("order_estimated_delivery_date"))
+    rows = (t.orders.where(F.col("order_delivered_customer_date").isNotNull())
+            .select("order_id", days_late.alias("d"))
+            .where(F.col("d").isNotNull())
+            .join(t.reviews.where(F.col("review_score").isNotNull())
+                  .select("order_id", "review_score"), "order_id"))
+    band = None
+    for i, (_, lo, hi) in enumerate(LATENESS_BANDS):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("d") >= lo)
+        if hi is not None:
+            cond = cond & (F.col("d") <= hi)
+        band = F.when(cond, F.lit(i)) if band is None else band.when(cond, F.lit(i))
+    labels = F.element_at(F.array(*[F.lit(name) for name, _, _ in LATENESS_BANDS]),
+                          F.col("band_order") + 1)
+    per_band = rows.groupBy(band.alias("band_order")).agg(
+        F.count(F.lit(1)).alias("reviewed_orders"),
+        F.sum("review_score").alias("score_sum"),
+        F.sum((F.col("review_score") <= 2).cast("long")).alias("low"))
+    return (per_band.select(
+                labels.alias("lateness_band"), F.col("band_order").cast("int"),
+                F.col("reviewed_orders").cast("long"),
+                ratio_round(F.col("score_sum"), F.col("reviewed_orders"), 4).alias("avg_review_score"),
+                pct_round(F.col("low"), F.col("reviewed_orders"), 2).alias("low_score_pct"))
+            .orderBy("band_order"))
+
+
 def orders_by_month_from(orders: DataFrame) -> DataFrame:
     return (orders.groupBy(F.date_format("order_purchase_timestamp", "yyyy-MM").alias("month"))
             .agg(F.count(F.lit(1)).alias("order_count"))
@@ -422,3 +472,21 @@ SELECT customer_state, delivered_orders, late_orders,
        CASE WHEN late_orders > 0
             THEN ((200 * late_days + late_orders) // (2 * late_orders)) / 100.0 END AS avg_days_late
 FROM g ORDER BY late_pct DESC, customer_state NULLS LAST"""
+
+REVIEW_SCORE_BY_LATENESS_SQL = CLEAN_TABLES_SQL + """,
+d AS (SELECT date_diff('day', CAST(o.order_estimated_delivery_date AS DATE),
+                       CAST(o.order_delivered_customer_date AS DATE)) AS d, r.review_score
+      FROM orders o JOIN reviews r USING (order_id)
+      WHERE o.order_delivered_customer_date IS NOT NULL AND r.review_score IS NOT NULL),
+b AS (SELECT CASE WHEN d <= -1 THEN 0 WHEN d = 0 THEN 1 WHEN d <= 3 THEN 2
+                  WHEN d <= 7 THEN 3 WHEN d <= 14 THEN 4 ELSE 5 END AS band_order,
+             review_score FROM d WHERE d IS NOT NULL),
+g AS (SELECT band_order, count(*) AS n, sum(review_score) AS s,
+             count(*) FILTER (WHERE review_score <= 2) AS low
+      FROM b GROUP BY band_order)
+SELECT ['early', 'on time', '1-3 days late', '4-7 days late', '8-14 days late',
+        '15+ days late'][band_order + 1] AS lateness_band,
+       CAST(band_order AS INTEGER) AS band_order, n AS reviewed_orders,
+       ((20000 * s + n) // (2 * n)) / 10000.0 AS avg_review_score,
+       ((20000 * low + n) // (2 * n)) / 100.0 AS low_score_pct
+FROM g ORDER BY band_order"""

@@ -24,6 +24,8 @@ CASES = {
     "orders_by_month": (dashboard.orders_by_month, dashboard.ORDERS_BY_MONTH_SQL),
     "seller_concentration": (dashboard.seller_concentration, dashboard.SELLER_CONCENTRATION_SQL),
     "late_delivery_by_state": (dashboard.late_delivery_by_state, dashboard.LATE_DELIVERY_BY_STATE_SQL),
+    "review_score_by_lateness": (dashboard.review_score_by_lateness,
+                                 dashboard.REVIEW_SCORE_BY_LATENESS_SQL),
     "calendar_dimension": (dashboard.calendar_dimension, dashboard.CALENDAR_DIMENSION_SQL),
     "first_order_per_person": (features.first_order_per_person, features.FIRST_ORDER_PER_PERSON_SQL),
     "order_item_summary": (features.order_item_summary, features.ORDER_ITEM_SUMMARY_SQL),
