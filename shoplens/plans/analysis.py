@@ -19,11 +19,14 @@ from shoplens.operators.contingency import chi_square, cramers_v
 from shoplens.operators.ordering import ordered_totals
 from shoplens.operators.quantiles import exact_quantiles, exact_quantile_values
 from shoplens.operators.scalars import with_scalars
-from shoplens.plans.features import (TRAINING_COLUMNS, model_features_geo_from,
+from shoplens.plans.features import (SEGMENTATION_ORDER_FEATURES_SQL, HAVERSINE_SQL,
+                                     TRAINING_COLUMNS, model_features_geo_from,
+                                     segmentation_order_features_from,
                                      repeat_purchase_features_from, scoring_candidates_from,
                                      censoring_cutoff, first_order_per_person_from)
 from shoplens.plans.tables import catalog
-from shoplens.functions.columns import floor_days, fractional_days
+from shoplens.functions.columns import (cents, floor_days, fractional_days, haversine_km,
+                                        ratio_round)
 
 LABEL = "repeat_purchase"
 NUMERIC_FEATURES = [
@@ -449,3 +452,82 @@ def approx_monthly_buyers(spark: SparkSession, base: str, rsd: float = 0.01) ->
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.approx_count_distinct("customer_unique_id", rsd).alias("buyers_approx"))
             .orderBy("month"))
+
+
+# Customer-to-seller distance bands in km: (label, lower bound inclusive, upper bound exclusive).
+DISTANCE_BANDS = [
+    ("under 100 km", 0.0, 100.0),
+    ("100-500 km", 100.0, 500.0),
+    ("500-1000 km", 500.0, 1000.0),
+    ("1000-2000 km", 1000.0, 2000.0),
+    ("2000 km and more", 2000.0, None),
+]
+
+
+def delivery_days_by_distance_band(spark: SparkSession, base: str) -> DataFrame:
+    """Mean delivery time and freight of delivered orders by customer-to-seller distance.
+
+    Every delivered order (not only first orders) with both positions known
+    is placed in a distance band by the great-circle distance between the
+    customer's and the main seller's zip-prefix positions.  Delivery time is
+    purchase to delivery in days; both means are rounded with exact integer
+    arithmetic (microseconds and cents).  One grouped pass, partial
+    aggregates map-side.
+    """
+    t = catalog(spark, base)
+    rows = segmentation_order_features_from(t).where(
+        F.col("order_delivered_customer_date").isNotNull()
+        & F.col("order_purchase_timestamp").isNotNull())
+    km = haversine_km(F.col("customer_lat"), F.col("customer_lng"),
+                      F.col("seller_lat"), F.col("seller_lng"))
+    band = None
+    for i, (_, lo, hi) in enumerate(DISTANCE_BANDS):
+        cond = km >= lo if hi is None else (km >= lo) & (km < hi)
+        band = F.when(cond, F.lit(i)) if band is None else band.when(cond, F.lit(i))
+    micros = F.timestamp_diff("MICROSECOND", F.col("order_purchase_timestamp"),
+                              F.col("order_delivered_customer_date"))
+    per_band = (rows.select(band.alias("band_order"), micros.alias("us"),
+                            cents("freight_value").alias("freight_cents"))
+                .where(F.col("band_order").isNotNull())
+                .groupBy("band_order")
+                .agg(F.count(F.lit(1)).alias("delivered_orders"),
+                     F.sum("us").alias("us"),
+                     F.sum("freight_cents").alias("freight_cents"),
+                     F.count("freight_cents").alias("with_freight")))
+    labels = F.element_at(F.array(*[F.lit(name) for name, _, _ in DISTANCE_BANDS]),
+                          F.col("band_order") + 1)
+    return (per_band.select(
+                labels.alias("distance_band"), F.col("band_order").cast("int"),
+                F.col("delivered_orders").cast("long"),
+                ratio_round(F.col("us"), F.col("delivered_orders") * F.lit(86_400_000_000), 4)
+                .alias("avg_delivery_days"),
+                ratio_round(F.col("freight_cents"), F.col("with_freight") * 100, 2)
+                .alias("avg_freight_value"))
+            .orderBy("band_order"))
+
+
+DELIVERY_DAYS_BY_DISTANCE_BAND_SQL = """
+WITH q AS (""" + SEGMENTATION_ORDER_FEATURES_SQL + """),
+k AS (SELECT *, """ + HAVERSINE_SQL.format(lat1="customer_lat", lng1="customer_lng",
+                                           lat2="seller_lat", lng2="seller_lng") + """ AS km
+      FROM q WHERE order_delivered_customer_date IS NOT NULL
+        AND order_purchase_timestamp IS NOT NULL
+        AND customer_lat IS NOT NULL AND customer_lng IS NOT NULL
+        AND seller_lat IS NOT NULL AND seller_lng IS NOT NULL),
+b AS (SELECT CASE WHEN km < 100 THEN 0 WHEN km < 500 THEN 1 WHEN km < 1000 THEN 2
+                  WHEN km < 2000 THEN 3 ELSE 4 END AS band_order,
+             epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp) AS us,
+             CAST(round(freight_value * 100) AS BIGINT) AS fc
+      FROM k WHERE km IS NOT NULL),
+g AS (SELECT band_order, count(*) AS n, sum(us) AS us, sum(fc) AS fc, count(fc) AS nf
+      FROM b GROUP BY band_order)
+SELECT ['under 100 km', '100-500 km', '500-1000 km', '1000-2000 km',
+        '2000 km and more'][band_order + 1] AS distance_band,
+       CAST(band_order AS INTEGER) AS band_order, n AS delivered_orders,
+       CASE WHEN us >= 0 THEN (2 * 10000 * us + n * 86400000000) // (2 * n * 86400000000)
+            ELSE -((2 * 10000 * (-us) + n * 86400000000) // (2 * n * 86400000000)) END
+         / 10000.0 AS avg_delivery_days,
+       CASE WHEN nf > 0 THEN
+         CASE WHEN fc >= 0 THEN (200 * fc + 100 * nf) // (200 * nf)
+              ELSE -((200 * (-fc) + 100 * nf) // (200 * nf)) END / 100.0 END AS avg_freight_value
+FROM g ORDER BY band_order"""

@@ -375,14 +375,14 @@ SELECT """ + ", ".join(TRAINING_COLUMNS) + " FROM feat WHERE is_train"
 SCORING_CANDIDATES_SQL = CLEAN_TABLES_SQL + _FIRST_ORDER_ROWS_SQL + """
 SELECT """ + ", ".join(CANDIDATE_COLUMNS) + " FROM feat WHERE NOT is_train"
 
-_HAVERSINE_SQL = """2 * 6371.0 * asin(least(1.0, sqrt(
+HAVERSINE_SQL = """2 * 6371.0 * asin(least(1.0, sqrt(
     pow(sin(radians({lat2} - {lat1}) / 2), 2)
     + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lng2} - {lng1}) / 2), 2))))"""
 
 MODEL_FEATURES_GEO_SQL = CLEAN_TABLES_SQL + _FIRST_ORDER_ROWS_SQL + """
 SELECT """ + ", ".join(TRAINING_COLUMNS) + """,
   CASE WHEN customer_lat IS NOT NULL AND customer_lng IS NOT NULL AND seller_lat IS NOT NULL
-            AND seller_lng IS NOT NULL THEN """ + _HAVERSINE_SQL.format(
+            AND seller_lng IS NOT NULL THEN """ + HAVERSINE_SQL.format(
     lat1="customer_lat", lng1="customer_lng", lat2="seller_lat", lng2="seller_lng") + """ END
     AS customer_seller_distance_km,
   CAST(customer_state = seller_state AS DOUBLE) AS same_state
@@ -411,7 +411,7 @@ per AS (
          floor((epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp))
                / 86400000000.0) AS delivery_time_days,
          CASE WHEN customer_lat IS NOT NULL AND customer_lng IS NOT NULL AND seller_lat IS NOT NULL
-                   AND seller_lng IS NOT NULL THEN """ + _HAVERSINE_SQL.format(
+                   AND seller_lng IS NOT NULL THEN """ + HAVERSINE_SQL.format(
     lat1="customer_lat", lng1="customer_lng", lat2="seller_lat", lng2="seller_lng") + """ END
            AS distance_km
   FROM seg WHERE customer_unique_id IS NOT NULL)

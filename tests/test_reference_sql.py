@@ -3,7 +3,7 @@
 import pytest
 
 from compare import compare, duck
-from shoplens.plans import dashboard, features
+from shoplens.plans import analysis, dashboard, features
 from shoplens.sources import etl
 
 CASES = {
@@ -37,6 +37,8 @@ CASES = {
     "segmentation_order_features": (features.segmentation_order_features,
                                     features.SEGMENTATION_ORDER_FEATURES_SQL),
     "customer_rfm": (features.customer_rfm, features.CUSTOMER_RFM_SQL),
+    "delivery_days_by_distance_band": (analysis.delivery_days_by_distance_band,
+                                       analysis.DELIVERY_DAYS_BY_DISTANCE_BAND_SQL),
 }
 
 
