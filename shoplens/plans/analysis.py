@@ -65,7 +65,7 @@ def feature_missingness(spark: SparkSession, base: str) -> DataFrame:
                               / F.col("__n")).alias("missing_pct"))
 
 
-def _checks(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
+def _check_rows(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     df = spark.createDataFrame(rows, "check_name string, violations bigint")
     return df.withColumn("passed", F.col("violations") == 0)
 
@@ -80,7 +80,7 @@ def null_pattern_consistency(spark: SparkSession, base: str) -> DataFrame:
         F.sum((F.col("same_state").isNull() != state_in).cast("long")).alias("a"),
         F.sum((F.col("customer_seller_distance_km").isNull() != coord_in).cast("long")).alias("b"),
     ).first()
-    return _checks(spark, [("same_state_null", r["a"] or 0), ("distance_null", r["b"] or 0)])
+    return _check_rows(spark, [("same_state_null", r["a"] or 0), ("distance_null", r["b"] or 0)])
 
 
 def feature_domain_checks(spark: SparkSession, base: str) -> DataFrame:
@@ -112,7 +112,7 @@ def feature_domain_checks(spark: SparkSession, base: str) -> DataFrame:
         ("review_gate", a["gate"] or 0), ("distance_range", dist),
         ("disjoint_populations", both), ("s_not_empty", 1 if s["n"] == 0 else 0),
     ]
-    return _checks(spark, rows)
+    return _check_rows(spark, rows)
 
 
 def cutoff_window_checks(spark: SparkSession, base: str) -> DataFrame:
