@@ -22,7 +22,6 @@ from functools import lru_cache
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.llm.tables import read
 
@@ -152,47 +151,55 @@ class Codec:
         yield state.decode(b"", final=True)
 
 
-def token_digests(docs: DataFrame, vocabulary: str, text: str = "text", doc_id: str = "doc_id",
-                  keep_tokens: bool = False) -> DataFrame:
+def tokenized(docs: DataFrame, vocabulary: str, text: str = "text", doc_id: str = "doc_id",
+              keep: tuple[str, ...] = ("tokens", "decoded")) -> DataFrame:
     """Encode and decode every text with the vocabulary file ``vocabulary``.
 
     Returns doc_id, n_tokens, ids_sha256 (of the ids as little-endian unsigned
-    32-bit numbers) and decoded_sha256 (of the decoded text in UTF-8), and with
-    ``keep_tokens`` the ids and the decoded text too.  A null text counts as
-    empty: no tokens.  Each row stands for itself, so repeated ids stay.
+    32-bit numbers), decoded_sha256 (of the decoded text in UTF-8), and what
+    ``keep`` names: ``tokens`` (the ids as such bytes) and ``decoded`` (the
+    text).  A null text counts as empty: no tokens.  Each row stands for
+    itself, so repeated ids stay.
     """
     with open(vocabulary, encoding="utf-8") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
-    extra = ", ids array<int>, decoded string" if keep_tokens else ""
+    kinds = {"tokens": "binary", "decoded": "string"}
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = Codec(content.value)
         for batch in batches:
-            out = []
+            out = {name: [] for name in ["n_tokens", "ids_sha256", "decoded_sha256", *keep]}
             for text in batch["text"]:
-                count, ids_sum, text_sum, kept = 0, hashlib.sha256(), hashlib.sha256(), ([], [])
-
-                def seen(stream: Iterator[array], digest=ids_sum, ids=kept[0]) -> Iterator[array]:
-                    for part in stream:
-                        digest.update(part)
-                        if keep_tokens:
-                            ids.extend(part)
-                        nonlocal count
-                        count += len(part)
-                        yield part
-
-                for piece in codec.decode(seen(codec.encode(text or ""))):
-                    text_sum.update(piece.encode())
-                    if keep_tokens:
-                        kept[1].append(piece)
-                out.append((count, ids_sum.hexdigest(), text_sum.hexdigest())
-                           + ((kept[0], "".join(kept[1])) if keep_tokens else ()))
-            names = ["n_tokens", "ids_sha256", "decoded_sha256", "ids", "decoded"][:5 if keep_tokens else 3]
-            yield pd.concat([batch[["doc_id"]], pd.DataFrame(out, columns=names, index=batch.index)], axis=1)
+                ids, decoded = Tally("tokens" in keep), Tally("decoded" in keep)
+                for piece in codec.decode(map(ids.add, codec.encode(text or ""))):
+                    decoded.add(piece.encode())
+                out["n_tokens"].append(ids.size // 4)
+                out["ids_sha256"].append(ids.digest.hexdigest())
+                out["decoded_sha256"].append(decoded.digest.hexdigest())
+                if "tokens" in keep:
+                    out["tokens"].append(b"".join(ids.parts))
+                if "decoded" in keep:
+                    out["decoded"].append(b"".join(decoded.parts).decode())
+            yield batch[["doc_id"]].assign(**out)
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
-        rows, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string{extra}")
+    return docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text")).mapInPandas(
+        rows, ", ".join([f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string", *[f"{k} {kinds[k]}" for k in keep]]))
+
+
+class Tally:
+    """Size and hash of a stream of bytes, and the stream itself if it is to be kept."""
+
+    def __init__(self, keep: bool):
+        self.size, self.digest, self.keep, self.parts = 0, hashlib.sha256(), keep, []
+
+    def add(self, part: array | bytes) -> array | bytes:
+        data = part if isinstance(part, bytes) else part.tobytes()
+        self.size += len(data)
+        self.digest.update(data)
+        if self.keep:
+            self.parts.append(data)
+        return part
 
 
 def default_vocabulary() -> str:
@@ -201,4 +208,4 @@ def default_vocabulary() -> str:
 
 def tokenized_documents(spark: SparkSession, base: str) -> DataFrame:
     """Token count and digests of ids and decoded text for every document."""
-    return token_digests(read(spark, base, "documents"), default_vocabulary())
+    return tokenized(read(spark, base, "documents"), default_vocabulary(), keep=())

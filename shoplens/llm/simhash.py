@@ -21,7 +21,7 @@ from itertools import chain, repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
@@ -167,6 +167,19 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     return prints.join(groups.select("fp", "component_id"), "fp", "left").select("doc_id", "fp", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
+                            shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of each near-duplicate group, columns as they were: the one with
+    the smallest id, a row without id only where no other is there."""
+    row_id = F.struct(docs[doc_id].isNull().alias("unnamed"), docs[doc_id].alias("doc_id"), F.xxhash64(docs[text]).alias("content"))
+    rows = docs.select(row_id.alias("id"), docs[text].alias("text"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+    groups = near_duplicate_groups(rows.select("id", "text"), doc_id="id", shingle_words=shingle_words, max_bits=max_bits)
+    chosen = groups.select(F.col("component_id").alias("id")).distinct()
+    alike = Window.partitionBy("id").orderBy(F.xxhash64("row"))
+    return (rows.select("id", "row").join(chosen, "id", "left_semi").withColumn("copy", F.row_number().over(alike))
+            .where("copy = 1").select("row.*"))
+
+
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = near_duplicate_groups(read(spark, base, "documents"))
