@@ -16,7 +16,7 @@ import os
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -28,10 +28,14 @@ from shoplens.llm.tables import read
 VOCABULARY = "word_bpe_49k.json"
 #: Bytes of a long word that are merged at a time, besides the lookahead.
 STEP = 1024
-#: Words whose tokens each worker remembers.
-REMEMBERED = 1 << 17
-#: Text is cut into words by white space; these four controls don't count as such.
-CHUNK = re.compile(r"(?:\S|[\x1c-\x1f])+")
+#: Stretches and words whose tokens each worker remembers.
+REMEMBERED = 1 << 19
+#: Characters that are encoded at a time, up to the next white space.
+STRETCH = 1 << 16
+#: Text is cut by white space; these four controls don't count as such.
+CHUNK, SPACE = re.compile(r"[\S\x1c-\x1f]+"), re.compile(r"[^\S\x1c-\x1f]")
+#: Stands for the end of a word inside this module; no byte has this letter.
+END = "\n"
 
 
 def byte_letters() -> dict[int, str]:
@@ -46,13 +50,14 @@ class Merges:
     """The merge list of a vocabulary whose words end in a marked letter."""
 
     def __init__(self, model: dict):
-        self.ids = model["vocab"]
-        self.end = model["end_of_word_suffix"]
-        self.ranks = {tuple(pair): k for k, pair in enumerate(model["merges"])}
-        self.lookahead = self._lookahead(list(self.ranks))
+        mark = model["end_of_word_suffix"]
+        short = lambda piece: piece[:-len(mark)] + END if piece.endswith(mark) else piece
+        self.ids = {short(piece): i for piece, i in model["vocab"].items()}
+        self.ranks = {(short(a), short(b)): k for k, (a, b) in enumerate(model["merges"])}
+        self.lookahead = self._lookahead()
 
-    def _lookahead(self, merges: list[tuple[str, str]]) -> int:
-        """Bytes after a token that suffice to fix it.
+    def _lookahead(self) -> int:
+        """Letters after a token that suffice to fix it.
 
         Later text acts on earlier tokens only through a chain of merges, each
         taking (or leaving) the piece that the next one would have joined from
@@ -60,41 +65,34 @@ class Merges:
         the list and its right part starts with the piece in question.  Going
         through the list backwards gives the longest such chain.
         """
-        size = lambda piece: len(piece) - len(self.end) * piece.endswith(self.end)
         reach: dict[str, int] = {}
         longest = 0
-        for left, right in reversed(merges):
-            here = size(left) + reach.get(left, 0)
+        for left, right in reversed(self.ranks):
+            here = len(left) + reach.get(left, 0)
             longest = max(longest, here)
             for k in range(1, len(right) + 1):
                 if reach.get(right[:k], 0) < here:
                     reach[right[:k]] = here
-        return longest + max(map(size, self.ids))
+        return longest + max(map(len, self.ids))
 
     def merged(self, pieces: list[str]) -> list[str]:
         """``pieces`` after all merges: the earliest in the list first, from
         the left."""
-        ranks, none = self.ranks, len(self.ranks)
-        while len(pieces) > 1:
-            each = [ranks.get(pair, none) for pair in zip(pieces, pieces[1:], strict=False)]
-            best = min(each)
-            if best == none:
-                break
-            out, k, last = [], 0, len(pieces) - 1
-            while k <= last:
-                if k < last and each[k] == best:
-                    out.append(pieces[k] + pieces[k + 1])
-                    k += 2
-                else:
-                    out.append(pieces[k])
-                    k += 1
-            pieces = out
+        rank, none = self.ranks.get, len(self.ranks)
+        each = [rank(pair, none) for pair in zip(pieces, pieces[1:], strict=False)]
+        while each and (best := min(each)) < none:
+            k = each.index(best)
+            pieces[k] += pieces.pop(k + 1)
+            del each[k]
+            if k:
+                each[k - 1] = rank((pieces[k - 1], pieces[k]), none)
+            if k < len(each):
+                each[k] = rank((pieces[k], pieces[k + 1]), none)
         return pieces
 
     def tokens(self, letters: str) -> Iterator[int]:
         """Token ids of one word, given as byte letters."""
-        ids, size = self.ids, STEP + self.lookahead
-        at = 0
+        ids, size, at = self.ids, STEP + self.lookahead, 0
         while len(letters) - at > size:
             done = 0
             for piece in self.merged(list(letters[at:at + size])):
@@ -103,7 +101,7 @@ class Merges:
                 done += len(piece)
                 yield ids[piece]
             at += done
-        for piece in self.merged([*letters[at:-1], letters[-1] + self.end]):
+        for piece in self.merged([*letters[at:-1], letters[-1] + END]):
             yield ids[piece]
 
 
@@ -116,36 +114,44 @@ class Codec:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.word = regex.compile(split["pattern"]["Regex"])
+        self.split = regex.compile(split["pattern"]["Regex"])
         self.letters = str.maketrans({chr(b): c for b, c in byte_letters().items()})
-        names = {i: piece for piece, i in (self.merges.ids | self.special).items()}
+        names = {i: piece for piece, i in (spec["model"]["vocab"] | self.special).items()}
         #: The bytes each token adds to the decoded text; tokens are parted by a blank.
         self.written = [f"{names[i]} ".encode() for i in range(len(names))]
+        self.word = lru_cache(REMEMBERED)(self._word)
         self.chunk = lru_cache(REMEMBERED)(self._chunk)
 
-    def _chunk(self, chunk: str) -> array:
+    def _word(self, word: str) -> bytes:
+        return array("I", self.merges.tokens(word.encode().decode("latin-1").translate(self.letters))).tobytes()
+
+    def _chunk(self, chunk: str) -> bytes:
         """Ids of a stretch without white space."""
-        # Each letter is lowered by itself; str.lower() would treat a final sigma apart.
-        plain = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-        return array("I", (t for word in self.word.findall(plain)
-                           for t in self.merges.tokens(word.encode().decode("latin-1").translate(self.letters))))
+        if not chunk.isascii():
+            # Each letter is lowered by itself; str.lower() would treat a final sigma apart.
+            chunk = unicodedata.normalize("NFC", chunk).replace("Σ", "σ")
+        return b"".join(map(self.word, self.split.findall(chunk.lower())))
 
     def encode(self, text: str) -> Iterator[array]:
-        """Token ids, one array for each stretch between white space."""
+        """Token ids, one array for each stretch of text."""
         for part in self.special_pattern.split(text) if "<|" in text else [text]:
             if part in self.special:
                 yield array("I", [self.special[part]])
-            else:
-                for found in CHUNK.finditer(part):
-                    yield self.chunk(found[0])
-
-    def decode(self, stream: Iterator[array]) -> Iterator[str]:
+                continue
+            at = 0
+            while at < len(part):
+                space = SPACE.search(part, at + STRETCH)
+                end = space.start() if space else len(part)
+                yield array("I", b"".join(map(self.chunk, CHUNK.findall(part, at, end))))
+                at = end
+
+    def decode(self, stream: Iterable[array]) -> Iterator[str]:
         """Text of a stream of ids, piece by piece; a character whose bytes
         are spread over several tokens appears when it is complete."""
-        state, written, held = codecs.getincrementaldecoder("utf-8")("replace"), self.written, b""
+        state, held = codecs.getincrementaldecoder("utf-8")("replace"), b""
         for ids in stream:
             if ids:
-                data = held + b"".join([written[i] for i in ids])
+                data = held + b"".join(map(self.written.__getitem__, ids))
                 held = data[-1:]
                 yield state.decode(data[:-1])
         yield state.decode(b"", final=True)
