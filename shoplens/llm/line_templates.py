@@ -46,7 +46,8 @@ def recurring_templates(docs: DataFrame, text: str, doc_id: str, least: int = LE
     kind = docs.schema[doc_id].dataType.simpleString()
     rows = stored(docs.where(docs[doc_id].isNotNull()).select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
                   .mapInPandas(found, f"doc_id {kind}, template long"))
-    recurring = rows.groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where(F.col("n") >= least)
+    # Stored, so that the join reads both sides anew and can split a template that most documents have.
+    recurring = stored(rows.groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where(F.col("n") >= least))
     return (rows.join(recurring, "template").where(F.col("doc_id") > F.col("first"))
             .groupBy("doc_id").agg(F.collect_set("template").alias("templates")))
 
