@@ -14,107 +14,39 @@ def normal_two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
-def _gamma_series(a: float, x: float) -> float:
-    """Regularised lower incomplete gamma P(a, x) by its power series."""
-    term = 1.0 / a
-    total = term
-    n = a
-    for _ in range(10_000):
-        n += 1.0
-        term *= x / n
-        total += term
-        if abs(term) < abs(total) * 1e-16:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
+def chi2_sf(x: float, dof: int) -> float:
+    """P(X >= x) for X ~ chi-square with a whole number ``dof`` of degrees of freedom.
 
-
-def _gamma_cont_frac(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma Q(a, x) by Lentz's continued fraction."""
-    tiny = 1e-300
-    b = x + 1.0 - a
-    c = 1.0 / tiny
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        if abs(d) < tiny:
-            d = tiny
-        c = b + an / c
-        if abs(c) < tiny:
-            c = tiny
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
-def chi2_sf(x: float, dof: float) -> float:
-    """P(X >= x) for X ~ chi-square with ``dof`` degrees of freedom."""
+    Integrating by parts lowers ``dof`` by two and leaves one term each time,
+    down to an exponential (even) or the normal tail (odd).
+    """
     if x is None or dof is None or dof <= 0 or math.isnan(x):
         return float("nan")
     if x <= 0:
         return 1.0
-    a, h = dof / 2.0, x / 2.0
-    if h < a + 1.0:
-        return 1.0 - _gamma_series(a, h)
-    return _gamma_cont_frac(a, h)
-
-
-def _beta_cont_frac(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    if abs(d) < tiny:
-        d = tiny
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_cont_frac(a, b, x) / a
-    return 1.0 - front * _beta_cont_frac(b, a, 1.0 - x) / b
+    half, odd = x / 2.0, int(dof) % 2
+    powers = [k + odd / 2.0 for k in range(int(dof) // 2)]
+    terms = [math.exp(p * math.log(half) - half - math.lgamma(p + 1.0)) for p in powers]
+    return min(1.0, math.fsum(terms) + (math.erfc(math.sqrt(half)) if odd else 0.0))
 
 
 def t_two_sided(t: float, dof: float) -> float:
-    """P(|T| >= |t|) for Student t with ``dof`` degrees of freedom."""
+    """P(|T| >= |t|) for Student t with ``dof`` degrees of freedom.
+
+    The density beyond |t| is summed at points t + exp(pi/2 sinh(s)) for evenly
+    spaced s, which are dense near |t| and reach far into the tail.
+    """
     if t is None or dof is None or dof <= 0 or math.isnan(t):
         return float("nan")
     if math.isinf(t):
         return 0.0
-    return betainc(dof / 2.0, 0.5, dof / (dof + t * t))
+    scale = math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2) - math.log(dof * math.pi) / 2
+    step, total = 1 / 64, []
+    for k in range(-5 * 64, 5 * 64 + 1):
+        beyond = math.exp(math.pi / 2 * math.sinh(k * step))
+        density = scale - (dof + 1) / 2 * math.log1p((abs(t) + beyond) ** 2 / dof)
+        total.append(math.exp(density) * beyond * math.pi / 2 * math.cosh(k * step))
+    return min(1.0, 2 * step * math.fsum(total))
 
 
 def corr_p_value(r: float | None, n: int | None) -> float | None:

@@ -9,7 +9,7 @@ expressions followed by ``VectorAssembler``.
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from itertools import combinations
 
 from pyspark.ml.feature import VectorAssembler
@@ -69,6 +69,11 @@ class Design:
                               outputCol="features", handleInvalid="keep")
         return asm.transform(wide).select(*keep, "features")
 
+    def numeric_only(self) -> "Design":
+        """The same design without its categorical columns."""
+        none = {c: [] for c in CATEGORICAL_FEATURES}
+        return replace(self, levels=none, infrequent=none, names=[])
+
     def with_options(self, interactions: bool | None = None,
                      drop_reference: bool | None = None) -> "Design":
         d = asdict(self)

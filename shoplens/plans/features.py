@@ -16,6 +16,7 @@ from shoplens.functions.columns import (floor_days, fractional_days, haversine_k
                                         same_value_flag)
 from shoplens.operators.scalars import with_scalars
 from shoplens.plans.tables import Tables, catalog
+from shoplens.sources.sinks import write_table
 from shoplens.sources.clean import CLEAN_TABLES_SQL
 
 REVIEW_GATE_DAYS = 30
@@ -188,13 +189,13 @@ def scoring_candidates_from(t: Tables) -> DataFrame:
 
 
 def repeat_purchase_features(spark: SparkSession, base: str) -> DataFrame:
-    """One training row per person from their first order, with the repeat label."""
-    return repeat_purchase_features_from(catalog(spark, base))
+    """One training row per person from their first order, with the repeat label; also stored as a table."""
+    return write_table(repeat_purchase_features_from(catalog(spark, base)), "repeat_purchase_features", "features")
 
 
 def scoring_candidates(spark: SparkSession, base: str) -> DataFrame:
-    """Feature rows for recent first-time buyers whose outcome is not yet known."""
-    return scoring_candidates_from(catalog(spark, base))
+    """Feature rows for recent first-time buyers whose outcome is not yet known; also stored as a table."""
+    return write_table(scoring_candidates_from(catalog(spark, base)), "scoring_candidates", "features")
 
 
 def add_geo_features(df: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -25,7 +26,7 @@ from shoplens.plans.design import LABEL, NUMERIC_FEATURES, Design, fit_design
 from shoplens.plans.features import candidate_features_geo_from, model_features_geo_from
 from shoplens.plans.tables import Tables, catalog
 from shoplens.session import output_root
-from shoplens.sources.sinks import export, run_stamp, write_table
+from shoplens.sources.sinks import current_version, export, run_stamp, write_table
 
 ID = "customer_unique_id"
 SEED = 42
@@ -33,8 +34,7 @@ TEST_SHARE = 0.2
 FOLDS = 5
 CHOOSE_MARGIN = 0.01
 Z_95 = 1.959964
-MODEL_NAMES = {False: "Logistic regression (base features)",
-               True: "Logistic regression (with interaction terms)"}
+MODEL_NAMES = {False: "Balanced logit, single features", True: "Balanced logit, features and their products"}
 
 
 # ---------------------------------------------------------------- split
@@ -99,19 +99,15 @@ def _sized(df: DataFrame) -> DataFrame:
     tiny partitions cost more in task overhead than the pass itself.
     """
     n = df.count()
-    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism * 4,
-                       math.ceil(n / ROWS_PER_FIT_PARTITION)))
+    parts = max(1, math.ceil(n / ROWS_PER_FIT_PARTITION))
     out = df.repartition(parts) if parts > 1 else df.coalesce(1)
     return out.persist()
 
 
-FINAL_TOL = 1e-10
-# Fold models only rank validation rows; a looser tolerance changes no
-# ranking-based metric beyond noise and saves most optimiser passes.
-FOLD_TOL = 1e-6
+TOLERANCE = 1e-10
 
 
-def fit_penalised(design: Design, rows: DataFrame, tol: float = FINAL_TOL):
+def fit_penalised(design: Design, rows: DataFrame, tol: float = TOLERANCE):
     """L2 logistic regression, C = 1, balanced class weights, free intercept.
 
     Minimises 1/2 |w|^2 + sum_i c_i logloss_i.  Spark minimises
@@ -154,7 +150,7 @@ def _fold_scores(train: DataFrame, inter: bool, k: int) -> tuple[float | None, f
     """(train AP, validation AP) of a model fitted with fold ``k`` held out."""
     fit_rows = train.where(F.col("fold") != k)
     design = fit_design(fit_rows, inter)
-    model = fit_penalised(design, fit_rows, FOLD_TOL)
+    model = fit_penalised(design, fit_rows)
     scored = predict(design, model, train, [ID, LABEL, "fold"]).withColumn(
         "held_out", F.col("fold") == k)
     aps = {r["held_out"]: r["average_precision"]
@@ -169,7 +165,6 @@ def cv_results(t: Tables) -> list[dict]:
     concurrently (as Spark ML's CrossValidator does with ``parallelism``).
     """
     def build():
-        from concurrent.futures import ThreadPoolExecutor
         train = _sized(_rows(t, "train"))
         tasks = [(inter, k) for inter in (False, True) for k in range(FOLDS)]
         with ThreadPoolExecutor(max_workers=CV_PARALLELISM) as pool:
@@ -208,46 +203,38 @@ def cv_average_precision(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- likelihood-ratio test
 
-# Newton steps for the likelihood-ratio fits: IRLS on the canonical logit link
-# is Newton's method, stopped after 35 steps or a 1e-8 change, as a standard
-# Newton logit fit does.  With quasi-separated interaction columns the
-# coefficients drift on while the deviance has settled.
-MLE_MAX_STEPS = 35
-MLE_TOL = 1e-8
+# The unpenalised fits run until the deviance settles; this many steps are never needed.
+MLE_MAX_STEPS = 10_000
+MLE_TOL = 1e-12
 
 
 def _mle_deviance(design: Design, rows: DataFrame) -> float:
-    """Deviance (-2 log-likelihood) of the unpenalised, unweighted logit MLE."""
+    """Deviance (-2 log-likelihood) of the unpenalised, unweighted logit MLE.
+
+    Products of features can nearly separate the classes, which sends Newton's
+    steps astray; a quasi-Newton fit lowers the deviance with every step.
+    """
     data = _sized(design.features(rows, [ID, LABEL]).withColumn("label", F.col(LABEL).cast("double")))
-    try:
-        glr = GeneralizedLinearRegression(family="binomial", link="logit", regParam=0.0,
-                                          maxIter=MLE_MAX_STEPS, tol=MLE_TOL)
-        dev = glr.fit(data).summary.deviance
-    except Exception:
-        lr = LogisticRegression(regParam=0.0, standardization=False, maxIter=1000, tol=1e-12)
-        model = lr.fit(data)
-        p = vector_to_array("probability")[1]
-        eps = 1e-15
-        ll = F.when(F.col("label") == 1, F.log(F.greatest(p, F.lit(eps)))).otherwise(
-            F.log(F.greatest(1 - p, F.lit(eps))))
-        dev = -2.0 * model.transform(data).agg(F.sum(ll)).first()[0]
+    model = LogisticRegression(regParam=0.0, maxIter=MLE_MAX_STEPS, tol=MLE_TOL).fit(data)
+    margin = vector_to_array("rawPrediction")[1] * (2 * F.col("label") - 1)
+    loss = F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+    deviance = 2.0 * (model.transform(data).agg(F.sum(loss)).first()[0] or 0.0)
     data.unpersist()
-    return dev
+    return deviance
 
 
 def lr_test_from(t: Tables) -> dict:
+    """The test compares the eleven numeric features with these and their 55 products."""
     def build():
-        from concurrent.futures import ThreadPoolExecutor
         train = _rows(t, "train").persist()
-        design = fit_design(train, False)
-        full = design.with_options(interactions=True)
+        single = fit_design(train, False).numeric_only()
+        full = single.with_options(interactions=True)
         with ThreadPoolExecutor(max_workers=2) as pool:
-            d_base, d_full = pool.map(lambda d: _mle_deviance(d, train), [design, full])
-        cat_cols = [c for c in design.names if c.startswith("cat__")]
-        dof = len(full.names) - len(design.names)
-        lr = d_base - d_full
+            d_base, d_full = pool.map(lambda d: _mle_deviance(d, train), [single, full])
+        train.unpersist()
+        dof, lr = len(full.names) - len(single.names), d_base - d_full
         return {"lr": lr, "dof": dof, "p_value": chi2_sf(max(lr, 0.0), dof),
-                "deviance_base": d_base, "deviance_full": d_full, "_cats": len(cat_cols)}
+                "deviance_base": d_base, "deviance_full": d_full}
     return t.keep("lr_test", build)
 
 
@@ -298,7 +285,7 @@ def odds_ratio_table_from(spark: SparkSession, base: str) -> DataFrame:
 
 def odds_ratio_table(spark: SparkSession, base: str) -> DataFrame:
     """Odds ratios of the model's features, sorted by coefficient; exported."""
-    return export(odds_ratio_table_from(spark, base), "repeat_purchase_odds_ratios").orderBy(
+    return export(odds_ratio_table_from(spark, base), ODDS_EXPORT).orderBy(
         F.col("coef").desc())
 
 
@@ -328,17 +315,18 @@ def feature_display_names(spark: SparkSession, base: str) -> DataFrame:
         display_name(F.col("feature")).alias("display_name"))
 
 
+ODDS_EXPORT = "repeat_purchase_odds_ratios"
 GEO_FEATURES = ["customer_seller_distance_km", "same_state", "seller_state_seller_count"]
 
 
 def read_previous_odds_export(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Read an exported odds-ratio CSV back and keep the geo features.
 
-    With no ``path`` the current export is refreshed first and read back.
+    With no ``path`` it is the last complete export; the first call of all makes one.
     """
-    if path is None:
+    if path is None and (path := current_version(spark, ODDS_EXPORT, "exports")) is None:
         odds_ratio_table(spark, base)
-        path = os.path.join(output_root(spark), "exports", "repeat_purchase_odds_ratios")
+        path = current_version(spark, ODDS_EXPORT, "exports")
     df = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
           .schema("feature string, coef double, odds_ratio double, abs_coef double, direction string")
           .csv(path))

@@ -13,7 +13,7 @@ from shoplens.plans.analysis import payment_type_chi_from, welch_from
 from shoplens.plans.features import model_features_geo_from
 from shoplens.plans.tables import catalog
 from shoplens.session import output_root
-from shoplens.sources.sinks import append_table, export, run_stamp, table_path
+from shoplens.sources.sinks import append_table, current_version, export, single_run
 
 HYPOTHESIS_SCHEMA = (
     "hypothesis string, test string, statistic_name string, statistic double, p_value double, "
@@ -104,7 +104,6 @@ def propensity_model_job(spark: SparkSession, base: str) -> DataFrame:
     Returns one row per written dashboard table with its row count; every
     export is stamped with the same run tag and time.
     """
-    run_stamp(spark, fresh=True)
     steps = {
         "repeat_purchase_hypothesis_tests": hypothesis_tests_table,
         "repeat_purchase_odds_ratios": propensity.odds_ratio_table,
@@ -117,10 +116,10 @@ def propensity_model_job(spark: SparkSession, base: str) -> DataFrame:
     # The steps share the split, the CV choice and the fitted models through
     # the catalog, which builds each of them once; the rest of each step is an
     # independent Spark job, so the steps are submitted side by side.
-    with ThreadPoolExecutor(max_workers=MODEL_JOB_PARALLELISM) as pool:
+    with single_run(spark), ThreadPoolExecutor(max_workers=MODEL_JOB_PARALLELISM) as pool:
         futures = {name: pool.submit(step, spark, base) for name, step in steps.items()}
         outputs = {name: f.result() for name, f in futures.items()}
-    run_log(spark, base)
+        run_log(spark, base)
     rows = [(name, df.count()) for name, df in outputs.items()]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
@@ -147,8 +146,7 @@ def dashboard_export(spark: SparkSession, base: str) -> DataFrame:
     def run(item):
         name, query = item
         return name, export(query(spark, base), name).count()
-    run_stamp(spark)  # fix the run time before the exports run side by side
-    with ThreadPoolExecutor(max_workers=EXPORT_PARALLELISM) as pool:
+    with single_run(spark), ThreadPoolExecutor(max_workers=EXPORT_PARALLELISM) as pool:
         rows = list(pool.map(run, DASHBOARD_QUERIES.items()))
     return spark.createDataFrame(rows, "export_name string, rows_written bigint")
 
@@ -175,5 +173,5 @@ def bi_csv_reimport(spark: SparkSession, base: str, path: str | None = None) ->
     """
     if path is None:
         export(dashboard.cohort_retention(spark, base), "cohort_retention")
-        path = table_path(spark, "cohort_retention", "exports")
+        path = current_version(spark, "cohort_retention", "exports")
     return read_cohort_export(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import bad_time
-from shoplens.plans.tables import catalog
+from shoplens.plans.tables import Tables, catalog
 from shoplens.sources.clean import CLEAN_TABLES_SQL, CLEANERS
 from shoplens.sources.raw import ORDER_TIME_COLUMNS, REVIEW_TIME_COLUMNS
 from shoplens.sources.sinks import write_table
@@ -19,8 +19,8 @@ LOAD_PARALLELISM = 4
 
 
 def load_table(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """Clean one raw extract and replace the stored table ``table``."""
-    return write_table(catalog(spark, base).clean(table), table)
+    """Read one raw extract afresh, clean it and store it as ``table``."""
+    return write_table(Tables(spark, base, persist=False).clean(table), table)
 
 
 def load_orders(spark: SparkSession, base: str) -> DataFrame:

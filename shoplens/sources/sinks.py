@@ -1,12 +1,19 @@
-"""Table and CSV sinks.  Every write replaces its previous output, so a
-rerun after a failure leaves the same files; run logs are the one table
-that is appended to."""
+"""Table and CSV sinks.
+
+Every write goes to a new version folder below the table's folder and is the
+current version once Spark has marked it complete.  Earlier versions stay, so
+results that still read them never lose their files, and a write that failed
+half way is never read.  Run logs are the one table that is appended to.
+"""
 
 from __future__ import annotations
 
-import glob
 import os
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +25,29 @@ def table_path(spark: SparkSession, name: str, kind: str = "tables") -> str:
     return os.path.join(output_root(spark), kind, name)
 
 
+def new_version(spark: SparkSession, name: str, kind: str) -> str:
+    """A folder for the next version of ``name``; later versions sort last."""
+    return os.path.join(table_path(spark, name, kind), f"{time.time_ns():020d}-{uuid4().hex[:8]}")
+
+
+def current_version(spark: SparkSession, name: str, kind: str = "tables") -> str | None:
+    """The folder of the last complete version of ``name``, if there is one."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(table_path(spark, name, kind))
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [s.getPath() for s in files.listStatus(folder)] if files.exists(folder) else []
+    return max((p.toString() for p in found if files.exists(hadoop.Path(p, "_SUCCESS"))), default=None)
+
+
 def write_table(df: DataFrame, name: str, kind: str = "tables") -> DataFrame:
-    """Overwrite the Parquet table ``name`` and return it read back.
+    """Write the next version of the Parquet table ``name`` and return it read back.
 
     Reading the written files back also cuts the plan's lineage, so later
     steps start from stored data.
     """
-    spark = df.sparkSession
-    path = table_path(spark, name, kind)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = new_version(df.sparkSession, name, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def append_table(df: DataFrame, name: str, kind: str = "tables") -> str:
@@ -38,37 +58,32 @@ def append_table(df: DataFrame, name: str, kind: str = "tables") -> str:
 
 
 def write_csv(df: DataFrame, name: str) -> str:
-    """Overwrite a single CSV file with a header row under ``exports/<name>``.
+    """Write the next version of the CSV export ``name``, one file with a header row.
 
     Only small result tables are exported this way (they are coalesced to
     one file for the BI layer).  Returns the folder written.
     """
-    path = table_path(df.sparkSession, name, "exports")
-    (df.coalesce(1).write.mode("overwrite")
-     .option("header", True).option("quote", '"').option("escape", '"')
-     .csv(path))
+    path = new_version(df.sparkSession, name, "exports")
+    df.coalesce(1).write.option("header", True).option("quote", '"').option("escape", '"').csv(path)
     return path
 
 
-def csv_file(folder: str) -> str:
-    """The data file inside a CSV export folder."""
-    files = sorted(glob.glob(os.path.join(folder, "part-*.csv")))
-    return files[0] if files else folder
-
-
-def run_stamp(spark: SparkSession, fresh: bool = False) -> tuple[str, datetime]:
-    """(run_tag, run_at) shared by every export of one run.
-
-    The tag comes from ``shoplens.run_tag`` (a version label passed in by
-    the caller); the time is fixed at the first export of the session, or
-    anew when ``fresh``.
-    """
-    tag = spark.conf.get("shoplens.run_tag", None) or "unversioned"
+def run_stamp(spark: SparkSession) -> tuple[str, datetime]:
+    """(run_tag, run_at): the version label in ``shoplens.run_tag`` and the time,
+    which is the same for everything inside one ``single_run``."""
     at = spark.conf.get("shoplens.run_at", None)
-    if fresh or not at:
-        at = datetime.now(timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
-        spark.conf.set("shoplens.run_at", at)
-    return tag, datetime.fromisoformat(at)
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    return spark.conf.get("shoplens.run_tag", None) or "unversioned", datetime.fromisoformat(at) if at else now
+
+
+@contextmanager
+def single_run(spark: SparkSession) -> Iterator[None]:
+    """Give all exports made inside one time."""
+    spark.conf.set("shoplens.run_at", datetime.now(timezone.utc).replace(tzinfo=None).isoformat(sep=" "))
+    try:
+        yield
+    finally:
+        spark.conf.unset("shoplens.run_at")
 
 
 def export(df: DataFrame, name: str) -> DataFrame:

@@ -28,7 +28,7 @@ from shoplens.sources.clean import (ORDER_COLUMNS, REVIEW_COLUMNS, review_rank,
                                     typed_order_snapshots, typed_reviews)
 from shoplens.functions.columns import parse_time
 from shoplens.sources.raw import RAW_SCHEMAS, raw_path
-from shoplens.sources.sinks import table_path, write_table
+from shoplens.sources.sinks import current_version, table_path, write_table
 
 
 def read_stream(spark: SparkSession, base: str, table: str,
@@ -151,10 +151,7 @@ def order_lines_stream_append(spark: SparkSession, base: str, checkpoint: str |
 
 
 def _read_or_empty(spark: SparkSession, name: str, schema: str) -> DataFrame:
-    path = table_path(spark, name, "streams")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
+    path = current_version(spark, name, "streams")
+    if path:
         return spark.read.parquet(path)
     return spark.createDataFrame([], schema)

@@ -50,3 +50,19 @@ def test_streams_equal_batch_and_resume(spark, sf001):
         assert _same(first, batch(spark, sf001)), stream.__name__
         resumed = stream(spark, sf001)
         assert _same(resumed, batch(spark, sf001)), stream.__name__
+
+
+def test_later_writes_leave_earlier_results_readable(spark):
+    from shoplens.sources.sinks import current_version, write_table
+    first = write_table(spark.range(3), "versions", "test")
+    second = write_table(spark.range(5), "versions", "test")
+    assert (first.count(), second.count()) == (3, 5)
+    assert spark.read.parquet(current_version(spark, "versions", "test")).count() == 5
+
+
+def test_each_load_reads_the_raw_rows_afresh(spark, sf001, tmp_path):
+    source, base = spark.read.parquet(f"{sf001}/products.parquet").dropDuplicates(["product_id"]), str(tmp_path)
+    source.limit(16).write.parquet(f"{base}/products.parquet")
+    assert etl.load_products(spark, base).count() == 16
+    source.limit(40).write.mode("overwrite").parquet(f"{base}/products.parquet")
+    assert etl.load_products(spark, base).count() == 40
