@@ -203,9 +203,11 @@ def cv_average_precision(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- likelihood-ratio test
 
-# The unpenalised fits run until the deviance settles; this many steps are never needed.
-MLE_MAX_STEPS = 10_000
-MLE_TOL = 1e-12
+# The unpenalised fits stop when a step no longer changes the deviance by this
+# share.  Where products of features nearly separate the classes, coefficients
+# drift on for ever while the deviance has settled, so the steps are limited too.
+MLE_MAX_STEPS = 1000
+MLE_TOL = 1e-9
 
 
 def _mle_deviance(design: Design, rows: DataFrame) -> float:
