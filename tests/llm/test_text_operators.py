@@ -185,6 +185,23 @@ def test_recurring_lines(spark, odd_docs, no_docs):
     assert line_templates.without_recurring_lines(no_docs).count() == 0
 
 
+def lines_left(spark, columns):
+    """What is left of each document when the k-th one holds the k-th line of every column."""
+    docs = spark.createDataFrame([(k, "\n".join(lines)) for k, lines in enumerate(zip(*columns, strict=True))], "doc_id long, text string")
+    return [r["text"].split("\n") for r in line_templates.drop_recurring_lines(docs).orderBy("row.doc_id").collect()]
+
+
+def test_different_lines_are_no_template(spark):
+    """Table rows, addresses, code and short sentences, all made up."""
+    names = "ash birch cedar elm fir hazel larch maple oak pine rowan willow".split()
+    own = [[f"{k},{k * k},{name}" for k, name in enumerate(names)], [f"https://example.org/{k}" for k in range(12)],
+           [f"x={k};" for k in range(12)], ["1 2 3"] * 12, [f"And {name}." for name in names], [f"I like {name}" for name in names]]
+    assert lines_left(spark, own) == [list(lines) for lines in zip(*own, strict=True)]
+    notices = [[f"{name} wrote this page for the readers of our paper" for name in names],
+               [f"This page was written for our readers by {name}" for name in names], ["https://example.org/terms2"] * 12]
+    assert lines_left(spark, notices) == [[lines[0] for lines in notices]] + [[""]] * 11
+
+
 # --- pseudonyms
 
 def test_pseudonyms_keep_the_form_and_can_be_reversed(spark, odd_docs, no_docs):
