@@ -27,7 +27,7 @@ from shoplens.llm.tables import read, stored
 
 #: A template recurs if so many documents have it: a short one, a long line
 #: as it stands, and a long line of which a part varies.
-LEAST_DOCUMENTS, LEAST_SAME, LEAST_SIMILAR = 10, 10, 10
+LEAST_DOCUMENTS, LEAST_SAME, LEAST_SIMILAR = 10, 2, 3
 SHORT, SAME, SIMILAR = range(3)
 #: A line is long with so many words or, in writing without blanks, characters.
 LONG_WORDS, LONG_LINE = 5, 60

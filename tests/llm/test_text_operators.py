@@ -202,6 +202,14 @@ def test_different_lines_are_no_template(spark):
     assert lines_left(spark, notices) == [[lines[0] for lines in notices]] + [[""]] * 11
 
 
+def test_long_lines_recur_from_few_documents_on(spark):
+    """Made-up lines: one of two documents, one with a varying name in three, and a short one."""
+    same, short = "The same long line stands in two documents.", "Read more"
+    varied = "We thank all readers of this page for their letters and hope that they will like the next issue by {} too"
+    found = lines_left(spark, [[same, same, "own"], [varied.format(name) for name in ("Ash", "Elm", "Fir")], [short] * 3])
+    assert found == [[same, varied.format("Ash"), short], [short], ["own", short]]
+
+
 # --- pseudonyms
 
 def test_pseudonyms_keep_the_form_and_can_be_reversed(spark, odd_docs, no_docs):
