@@ -38,10 +38,14 @@ FORMS = re.compile(r"""
   | (?<![0-9.]) (?P<address> [0-9]{1,3} (?: \. [0-9]{1,3} ){3} ) (?! \.?[0-9] )
   | (?<![0-9-]) (?P<date> [0-9]{4}-[0-9]{2}-[0-9]{2} | [0-9]{2}[/.][0-9]{2}[/.][0-9]{4} ) (?![0-9-])
   | (?<![0-9-]) (?P<social> [0-9]{3}-[0-9]{2}-[0-9]{4} ) (?![0-9-])
-  | (?<![0-9+-]) (?P<card> [0-9] (?: [ -]? [0-9] ){12,18} ) (?![0-9-])
+  | (?<![0-9+-]) (?P<card> [0-9] (?: [ -]? [0-9] ){12,} ) (?! [0-9] | [/.][0-9] )
   | (?P<phone> \+ [0-9]{1,3} [ .-]? \(? [0-9]{1,4} \)? (?: [ .-]? [0-9]{2,4} ){1,4}
              | (?<![0-9-]) \(? [0-9]{3} \)? [ .-] [0-9]{3} [.-] [0-9]{4} ) (?![0-9-])
 """, re.VERBOSE)
+#: The same without cards, for the digits around them.
+OTHER_FORMS = re.compile(re.sub(r"\n.*<card>.*", "", FORMS.pattern), re.VERBOSE)
+#: Digits in the groups of a card number as it is usually written.
+CARD_GROUPS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), *((n,) for n in range(13, 20))}
 #: A line without any of these letters holds nothing to look for.
 HINT = re.compile("[0-9@=:]")
 
@@ -78,6 +82,32 @@ def luhn_digit(digits: str) -> str:
     return str(-(sum(doubled) + sum(map(int, digits[-2::-2]))) % 10)
 
 
+def card_at(groups: list[str], first: int, usual: bool) -> int:
+    """How many groups of digits the longest valid card number has that starts at
+    the group ``first``; 0 if there is none.  ``usual``: in the usual groups or not."""
+    longest, digits = 0, ""
+    for n, group in enumerate(groups[first:first + 19], 1):
+        digits += group
+        if len(digits) > 19:
+            break
+        if (len(digits) >= 13 and (tuple(map(len, groups[first:first + n])) in CARD_GROUPS) == usual
+                and luhn_digit(digits[:-1]) == digits[-1]):
+            longest = n
+    return longest
+
+
+def next_card(groups: list[str], start: int, stop: int) -> tuple[int, int] | None:
+    """The groups of the next valid card number.  Expiry dates, codes and other
+    numbers may stand next to it, so one in the usual groups goes first."""
+    for first in range(start, stop):
+        if n := card_at(groups, first, usual=True):
+            return first, first + n
+        if n := card_at(groups, first, usual=False):
+            inside = ((k, k + m) for k in range(first + 1, first + n) if (m := card_at(groups, k, usual=True)))
+            return next(inside, (first, first + n))
+    return None
+
+
 def account_digits(account: str) -> str:
     """The two check digits of an account number without blanks."""
     return f"{98 - int(''.join(str(int(c, 36)) for c in account[4:] + account[:2] + '00')) % 97:02d}"
@@ -147,14 +177,35 @@ class Pseudonyms:
             return self._letters(form, text, keep=len(re.match(r"\+([0-9]+)", text)[1]))
         return self._letters(form, text)
 
+    def _cards(self, run: str, new: Callable[[re.Match], str], seen: Counter | None) -> str:
+        """``run`` with its card numbers replaced, and by ``new`` what is between them."""
+        spans = [m.span() for m in re.finditer("[0-9]+", run)]
+        groups, out, at, done = [run[a:b] for a, b in spans], [], 0, 0
+        while place := next_card(groups, at, len(groups)):
+            first, end = place
+            card = "".join(groups[first:end])
+            while True:
+                card = self.replace("card", card)
+                digits = iter(card)
+                groups[first:end] = ["".join(next(digits) for _ in range(a, b)) for a, b in spans[first:end]]
+                # Next to other digits the new number could be taken for a part of another one and not be found again.
+                if next_card(groups, max(at, first - 19), first + 1) == place:
+                    break
+            start, stop, digits = spans[first][0], spans[end - 1][1], iter(card)
+            out += [OTHER_FORMS.sub(new, run[done:start]), *(next(digits) if c.isdigit() else c for c in run[start:stop])]
+            at, done = end, stop
+            if seen is not None:
+                seen["card"] += 1
+        return "".join([*out, OTHER_FORMS.sub(new, run[done:])])
+
     def text(self, text: str, seen: Counter | None = None) -> str:
         """``text`` with every value replaced; ``seen`` counts them by form."""
 
         def new(found: re.Match) -> str:
             form = found.lastgroup
             value, start = found[form], found.start(form) - found.start()
-            other = self.replace(form, value)
-            if seen is not None and other != value:
+            other = self._cards(value, new, seen) if form == "card" else self.replace(form, value)
+            if seen is not None and other != value and form != "card":
                 seen[form] += 1
             return found[0][:start] + other + found[0][start + len(value):]
 

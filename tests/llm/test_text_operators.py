@@ -232,6 +232,20 @@ def test_pseudonyms_keep_the_form_and_can_be_reversed(spark, odd_docs, no_docs):
     assert pseudonyms.pseudonymise(no_docs, b"k").count() == 0
 
 
+def test_cards_next_to_other_digits():
+    """Made-up card numbers with expiry dates, codes and numbers around them."""
+    swap, back = pseudonyms.Pseudonyms(b"a key"), pseudonyms.Pseudonyms(b"a key", back=True)
+    draw = random.Random(19)
+    for k in range(300):
+        digits = f"4{draw.randrange(10 ** 14):014d}"
+        digits += pseudonyms.luhn_digit(digits)
+        card = " ".join(digits[k:k + 4] for k in range(0, 16, 4))
+        for text in (f"{card} 12/26", f"{card} 12/2026 {k:03d}", f"{card} {k:03d}", f"{card.replace(' ', '-')}-{k:03d}", f"{digits} 1226 {k:03d}", f"no. {k} {card}"):
+            new = swap.text(text)
+            assert card not in new and digits not in new and card.replace(" ", "-") not in new and back.text(new) == text
+        assert swap.text(f"{card} 12/26") == f"{swap.text(card)} 12/26"
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 10, 97, 1000])
 def test_permutations_are_one_to_one(size):
     swap = pseudonyms.Permutation(b"k", "form", size)
