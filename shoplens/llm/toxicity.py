@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from math import sqrt
 
 import numpy as np
@@ -34,12 +35,26 @@ WINDOW, LEVEL, ORDINARY_BYTES = 16, 6, 48 * 1024
 #: Telling starts of words have at least so many letters and deviate by so
 #: many standard deviations from an equal spread over both kinds of text.
 LEAST_LETTERS, LEAST_DEVIATION = 3, 5.5
+#: Bytes of telling starts in the toxic dictionary.
+TELLING_BYTES = 48 * 1024
+
+
+def aligned(text: bytes) -> bytes:
+    """``text``, which starts with a blank, with each letter shifted by its place in
+    its word.  So the starts of words are only found again at starts of words, and
+    not where others hold the same syllables further on."""
+    letters, place = np.frombuffer(text, np.uint8), np.arange(len(text))
+    blank = letters == ord(" ")
+    start = np.maximum.accumulate(np.where(blank, place, 0))
+    return np.where(blank, letters, letters + 37 * (place - start)).astype(np.uint8).tobytes()
 
 
 def windows(text: str | None) -> list[bytes]:
-    """The whole text in lower case, cut into windows of ``WINDOW`` words."""
+    """The whole text in lower case, aligned and cut into windows of ``WINDOW`` words."""
     words = (text or "").lower().encode().split()
-    return [b" ".join(words[k:k + WINDOW]) for k in range(0, len(words), WINDOW)]
+    parts = [b" " + b" ".join(words[k:k + WINDOW]) for k in range(0, len(words), WINDOW)]
+    whole, ends = aligned(b"".join(parts)), list(accumulate(map(len, parts)))
+    return [whole[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
 
 def _one_of_copies(texts: list[set[str]]) -> list[set[str]]:
@@ -51,8 +66,8 @@ def _one_of_copies(texts: list[set[str]]) -> list[set[str]]:
 
 def telling_starts(toxic: list[set[str]], ordinary: list[set[str]]) -> list[str]:
     """Starts of words found in far more toxic than ordinary texts, the most
-    telling last.  Of starts that continue each other the longest stays that is
-    nearly as telling."""
+    telling last.  Each is followed letter by letter to where it branches or ends,
+    and what continues it from there adds nothing.  The most telling stay if all take more than ``TELLING_BYTES``."""
     toxic, ordinary = _one_of_copies(toxic), _one_of_copies(ordinary)
     if not toxic or not ordinary:
         return []
@@ -64,12 +79,18 @@ def telling_starts(toxic: list[set[str]], ordinary: list[set[str]]) -> list[str]
         apart = n / len(toxic) - there[start] / len(ordinary)
         if n > 2 and share < 1 and (z := apart / sqrt(share * (1 - share) * (1 / len(toxic) + 1 / len(ordinary)))) >= LEAST_DEVIATION:
             telling[start] = z
-    chosen: dict[str, str] = {}
-    for start in sorted(telling, key=lambda s: (len(s), s)):
-        family = start[:LEAST_LETTERS]
-        if telling[start] >= 0.8 * telling[chosen.get(family, start)]:
-            chosen[family] = start
-    return sorted(chosen.values(), key=lambda s: (telling[s], s))
+    longer: dict[str, list[str]] = {}
+    for start in telling:
+        longer.setdefault(start[:-1], []).append(start)
+    chosen: set[str] = set()
+    for start in sorted(telling, key=len):
+        if not any(start[:k] in chosen or start[:k] in telling for k in range(LEAST_LETTERS, len(start))):
+            while len(longer.get(start, [])) == 1:
+                start = longer[start][0]
+            chosen.add(start)
+    ranked = sorted(chosen, key=lambda s: (-telling[s], s))
+    sizes = accumulate(len(s.encode()) + 1 for s in ranked)
+    return [s for s, size in zip(ranked, sizes, strict=True) if size <= TELLING_BYTES][::-1]
 
 
 def _ordinary_language(samples: list[bytes]) -> bytes:
@@ -103,8 +124,11 @@ def _dictionaries(docs: DataFrame, known: DataFrame) -> tuple[bytes, bytes]:
              .mapInPandas(samples, "toxic boolean, words string, windows array<binary>").collect())
     found.sort(key=lambda r: (r["toxic"], r["words"]))
     words = lambda side: [set(r["words"].split()) for r in found if r["toxic"] == side]
-    ordinary = _ordinary_language([bytes(w) for r in found if not r["toxic"] for w in r["windows"]])
-    return ordinary, " ".join(telling_starts(words(True), words(False))).encode() + b" " + ordinary
+    starts = telling_starts(words(True), words(False))
+    marks = [aligned(b" " + start.encode()) for start in starts]
+    # Ordinary texts hold telling starts now and then; known to both dictionaries, they would tell nothing.
+    ordinary = _ordinary_language([w for r in found if not r["toxic"] for w in map(bytes, r["windows"]) if not any(m in w for m in marks)])
+    return ordinary, aligned(" ".join(["", *starts]).encode()) + ordinary
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

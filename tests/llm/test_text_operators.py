@@ -136,6 +136,13 @@ def test_toxicity_score_on_held_out_texts(spark, no_docs):
     assert {r["score"] for r in toxicity.score_toxicity(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_all_telling_starts_stay():
+    """Made-up words that stand for insults; they begin with the same letters as an ordinary word."""
+    toxic = [{f"grumpf{a}", f"grudok{b}", f"ordinary{a}{b}{k}"} for k in range(9) for a in "abc" for b in "xyz"]
+    ordinary = [{f"grund{a}", f"ordinary{a}{b}{k}"} for k in range(10, 19) for a in "abc" for b in "xyz"]
+    assert set(toxicity.telling_starts(toxic, ordinary)) == {"grumpf", "grudok"}
+
+
 # --- repeated passages
 
 def without_repeats(rows):
