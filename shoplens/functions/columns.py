@@ -101,10 +101,10 @@ def same_value_flag(a: Column, b: Column) -> Column:
 def display_name(col: str | Column, words: int = 4) -> Column:
     """'customer_seller_distance_km' -> 'Customer Seller Distance Km'.
 
-    Split on '_', keep the first ``words`` parts, upper-case each first letter
+    Split on '_' and blanks, keep the first ``words`` parts, upper-case each first letter
     and lower-case the rest, join with single spaces.
     """
-    parts = F.slice(F.split(_col(col), "_"), 1, words)
+    parts = F.slice(F.array_remove(F.split(_col(col), "[_ ]"), ""), 1, words)
     capped = F.transform(
         parts,
         lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30))),

@@ -11,7 +11,7 @@ import math
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.distributions import clean, corr_p_value, t_two_sided
@@ -19,12 +19,15 @@ from shoplens.operators.contingency import chi_square, cramers_v
 from shoplens.operators.ordering import ordered_totals
 from shoplens.operators.quantiles import exact_quantiles, exact_quantile_values
 from shoplens.operators.scalars import with_scalars
-from shoplens.plans.features import (SEGMENTATION_ORDER_FEATURES_SQL, HAVERSINE_SQL,
+from shoplens.plans.design import CATEGORICAL_FEATURES
+from shoplens.plans.features import (candidate_features_geo_from,
+                                     SEGMENTATION_ORDER_FEATURES_SQL, HAVERSINE_SQL,
                                      TRAINING_COLUMNS, model_features_geo_from,
                                      segmentation_order_features_from,
                                      repeat_purchase_features_from, scoring_candidates_from,
                                      censoring_cutoff, first_order_per_person_from)
 from shoplens.plans.tables import catalog
+from shoplens.sources.clean import CLEAN_TABLES_SQL
 from shoplens.functions.columns import (cents, floor_days, fractional_days, haversine_km,
                                         ratio_round)
 
@@ -531,3 +534,69 @@ SELECT ['under 100 km', '100-500 km', '500-1000 km', '1000-2000 km',
          CASE WHEN fc >= 0 THEN (200 * fc + 100 * nf) // (200 * nf)
               ELSE -((200 * (-fc) + 100 * nf) // (200 * nf)) END / 100.0 END AS avg_freight_value
 FROM g ORDER BY band_order"""
+
+
+def training_candidate_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far each model feature's values differ between fitted and scored persons.
+
+    Numeric features: the greatest distance between the two running shares over
+    the merged distinct values.  Categories: half the sum of the differences
+    between the levels' shares.  Values are counted before they are compared,
+    so a value that most people share costs one row.
+    """
+    t = catalog(spark, base)
+    sides = {"train": model_features_geo_from(t), "candidate": candidate_features_geo_from(t)}
+    features = NUMERIC_FEATURES + CATEGORICAL_FEATURES
+
+    def pair(feature: str) -> Column:
+        number = F.col(feature).cast("double") if feature in NUMERIC_FEATURES else F.lit(None).cast("double")
+        level = F.lit(None).cast("string") if feature in NUMERIC_FEATURES else F.col(feature)
+        return F.struct(F.lit(feature).alias("feature"), number.alias("number"), level.alias("level"))
+
+    def counted(side: str) -> DataFrame:
+        values = sides[side].select(F.explode(F.array(*map(pair, features))).alias("value")).select("value.*")
+        return values.groupBy("feature", "number", "level").agg(F.count("*").alias(side))
+
+    both = (counted("train").unionByName(counted("candidate"), allowMissingColumns=True).groupBy("feature", "number", "level")
+            .agg(*[F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in sides]))
+    known = F.col("number").isNotNull() | F.col("level").isNotNull()
+    totals = both.groupBy("feature").agg(*[F.sum(side).alias(f"{side}_rows") for side in sides],
+                                         *[F.sum(F.when(known, F.col(side)).otherwise(0)).alias(f"{side}_known") for side in sides])
+    totals = totals.select("*", *[F.nullif(F.col(f"{side}_{part}"), F.lit(0)).alias(f"{side}_{part}_or_null") for side in sides for part in ("rows", "known")])
+
+    def gap(suffix: str) -> Column:
+        train, candidate = (F.col(f"{side}{suffix}") / F.col(f"{side}_known_or_null") for side in sides)
+        return F.abs(train - candidate)
+
+    running = ordered_totals(both.where("number is not null"), "number", partition_by=["feature"], sums={f"{side}_up_to": F.col(side) for side in sides})
+    numeric = running.join(totals, "feature").groupBy("feature").agg(F.max(gap("_up_to")).alias("drift"))
+    levels = both.where("level is not null").join(totals, "feature").groupBy("feature").agg((F.sum(gap("")) / 2).alias("drift"))
+    every = spark.createDataFrame([(f,) for f in features], "feature string").join(totals, "feature", "left").join(numeric.unionByName(levels), "feature", "left")
+    # Fourteen rows, one per feature, are ranked.
+    by_drift = Window.orderBy(F.col("drift").desc_nulls_last(), "feature")
+    return every.select("feature", *[(1 - F.col(f"{side}_known") / F.col(f"{side}_rows_or_null")).alias(f"{side}_null_share") for side in sides],
+                        "drift", F.row_number().over(by_drift).alias("drift_rank"))
+
+
+def review_terms_by_score(spark: SparkSession, base: str) -> DataFrame:
+    """Every word of the reviews' messages with the share of bad scores where it stands.
+
+    ``lift`` compares that share with the one of all reviews that have words.
+    """
+    reviews = catalog(spark, base).reviews.where("review_score is not null and review_comment_message is not null")
+    terms = F.array_distinct(F.transform(F.regexp_extract_all("review_comment_message", F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0)), F.lower))
+    said = reviews.select((F.col("review_score") <= 2).cast("long").alias("low"), terms.alias("terms")).where("size(terms) > 0")
+    per_term = said.select("low", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("reviews"), F.sum("low").alias("low_reviews"))
+    share = F.col("low_reviews") / F.col("reviews")
+    return with_scalars(per_term, said.agg(F.avg("low").alias("usual"))).select(
+        "term", "reviews", "low_reviews", share.alias("low_share"), F.when(F.col("usual") > 0, share / F.col("usual")).alias("lift"))
+
+
+REVIEW_TERMS_BY_SCORE_SQL = CLEAN_TABLES_SQL + r""",
+said AS (
+  SELECT review_score <= 2 AS low, list_distinct(list_transform(regexp_extract_all(review_comment_message, '\p{L}[\p{L}\p{M}]*'), lambda t: lower(t))) AS terms
+  FROM reviews WHERE review_score IS NOT NULL AND review_comment_message IS NOT NULL
+), per_term AS (SELECT unnest(terms) AS term, low FROM said)
+SELECT term, count(*) AS reviews, count(*) FILTER (low) AS low_reviews, avg(low::INT) AS low_share,
+  avg(low::INT) / nullif((SELECT avg(low::INT) FROM said WHERE len(terms) > 0), 0) AS lift
+FROM per_term GROUP BY term"""

@@ -69,6 +69,16 @@ class Design:
                               outputCol="features", handleInvalid="keep")
         return asm.transform(wide).select(*keep, "features")
 
+    def feature_shares(self) -> list[dict[str, float]]:
+        """For each design column, the features it belongs to and their shares in it."""
+        shares = [{f: 1.0} for f in NUMERIC_FEATURES]
+        if self.interactions:
+            shares += [{a: 0.5, b: 0.5} for a, b in combinations(NUMERIC_FEATURES, 2)]
+        for c in CATEGORICAL_FEATURES:
+            kept = len(self.levels[c]) - self.drop_reference + bool(self.infrequent[c])
+            shares += [{c: 1.0}] * kept
+        return shares
+
     def numeric_only(self) -> "Design":
         """The same design without its categorical columns."""
         none = {c: [] for c in CATEGORICAL_FEATURES}

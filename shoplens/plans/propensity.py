@@ -7,25 +7,22 @@ driver only holds the fitted coefficients and a few aggregated metrics.
 from __future__ import annotations
 
 import math
-import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import display_name
 from shoplens.functions.distributions import chi2_sf, clean, normal_two_sided
+from shoplens.operators.logit import Logit, fit_logit
 from shoplens.operators.ordering import ordered_totals, rank_and_decile
 from shoplens.operators.scalars import with_scalars
 from shoplens.operators.scoring import auc_ap, bootstrap_intervals, score_metrics_from
 from shoplens.plans.design import LABEL, NUMERIC_FEATURES, Design, fit_design
 from shoplens.plans.features import candidate_features_geo_from, model_features_geo_from
 from shoplens.plans.tables import Tables, catalog
-from shoplens.session import output_root
 from shoplens.sources.sinks import current_version, export, run_stamp, write_table
 
 ID = "customer_unique_id"
@@ -104,32 +101,34 @@ def _sized(df: DataFrame) -> DataFrame:
     return out.persist()
 
 
-TOLERANCE = 1e-10
+def _fitting_rows(design: Design, rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """``rows`` as the fit reads them: features, label and weight, cached."""
+    keep = [LABEL] + ([weight] if weight else [])
+    return _sized(design.features(rows, keep).select(
+        vector_to_array("features").alias("x"), F.col(LABEL).cast("double").alias("y"),
+        (F.col(weight) if weight else F.lit(1.0)).alias("w")))
 
 
-def fit_penalised(design: Design, rows: DataFrame, tol: float = TOLERANCE):
-    """L2 logistic regression, C = 1, balanced class weights, free intercept.
+def fit_penalised(design: Design, rows: DataFrame) -> Logit:
+    """L2 logistic regression, C = 1, balanced class weights, free intercept."""
+    data = _fitting_rows(design, _balanced(rows), "w")
+    model = fit_logit(data, len(design.names), penalty=1.0)
+    data.unpersist()
+    return model
 
-    Minimises 1/2 |w|^2 + sum_i c_i logloss_i.  Spark minimises
-    (1/sum c) sum c_i logloss_i + reg/2 |w|^2, and sum c_i = n for balanced
-    weights, so reg = 1/n gives the same optimum.
-    """
-    data = _sized(_balanced(design.features(rows, [ID, LABEL])
-                            .withColumn("label", F.col(LABEL).cast("double"))))
-    n = data.count()
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="w",
-                            regParam=1.0 / max(n, 1), elasticNetParam=0.0,
-                            standardization=False, fitIntercept=True, maxIter=1000, tol=tol)
-    model = lr.fit(data)
+
+def fit_unpenalised(design: Design, rows: DataFrame) -> Logit:
+    """The maximum-likelihood fit, every row counting once."""
+    data = _fitting_rows(design, rows)
+    model = fit_logit(data, len(design.names))
     data.unpersist()
     return model
 
 
-def predict(design: Design, model, rows: DataFrame, keep: list[str]) -> DataFrame:
+def predict(design: Design, model: Logit, rows: DataFrame, keep: list[str]) -> DataFrame:
     """Rows with ``repeat_probability`` = P(label 1) from the fitted model."""
-    feats = design.features(rows, keep)
-    out = model.transform(feats)
-    return out.select(*keep, vector_to_array("probability")[1].alias("repeat_probability"))
+    features = vector_to_array("features")
+    return design.features(rows, keep).select(*keep, model.probability(features).alias("repeat_probability"))
 
 
 def fitted_model(t: Tables, interactions: bool, fit_on: str = "train"):
@@ -203,28 +202,6 @@ def cv_average_precision(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- likelihood-ratio test
 
-# The unpenalised fits stop when a step no longer changes the deviance by this
-# share.  Where products of features nearly separate the classes, coefficients
-# drift on for ever while the deviance has settled, so the steps are limited too.
-MLE_MAX_STEPS = 1000
-MLE_TOL = 1e-9
-
-
-def _mle_deviance(design: Design, rows: DataFrame) -> float:
-    """Deviance (-2 log-likelihood) of the unpenalised, unweighted logit MLE.
-
-    Products of features can nearly separate the classes, which sends Newton's
-    steps astray; a quasi-Newton fit lowers the deviance with every step.
-    """
-    data = _sized(design.features(rows, [ID, LABEL]).withColumn("label", F.col(LABEL).cast("double")))
-    model = LogisticRegression(regParam=0.0, maxIter=MLE_MAX_STEPS, tol=MLE_TOL).fit(data)
-    margin = vector_to_array("rawPrediction")[1] * (2 * F.col("label") - 1)
-    loss = F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
-    deviance = 2.0 * (model.transform(data).agg(F.sum(loss)).first()[0] or 0.0)
-    data.unpersist()
-    return deviance
-
-
 def lr_test_from(t: Tables) -> dict:
     """The test compares the eleven numeric features with these and their 55 products."""
     def build():
@@ -232,7 +209,7 @@ def lr_test_from(t: Tables) -> dict:
         single = fit_design(train, False).numeric_only()
         full = single.with_options(interactions=True)
         with ThreadPoolExecutor(max_workers=2) as pool:
-            d_base, d_full = pool.map(lambda d: _mle_deviance(d, train), [single, full])
+            d_base, d_full = pool.map(lambda d: 2 * fit_unpenalised(d, train).loss, [single, full])
         train.unpersist()
         dof, lr = len(full.names) - len(single.names), d_base - d_full
         return {"lr": lr, "dof": dof, "p_value": chi2_sf(max(lr, 0.0), dof),
@@ -256,10 +233,6 @@ def _coef_rows(design: Design, model) -> list[tuple[str, float]]:
     return list(zip(design.names, coefs)) + [("intercept", float(model.intercept))]
 
 
-def model_dir(spark: SparkSession, name: str) -> str:
-    return os.path.join(output_root(spark), "models", name)
-
-
 def final_model_from(t: Tables, fit_on: str = "train"):
     """(design, model) with the cross-validated interaction choice."""
     return fitted_model(t, chosen_interactions(t), fit_on)
@@ -269,10 +242,9 @@ def final_model_coefficients(spark: SparkSession, base: str, fit_on: str = "trai
     """Fit the propensity model and return its coefficients; the model is saved."""
     t = catalog(spark, base)
     design, model = final_model_from(t, fit_on)
-    path = model_dir(spark, f"propensity_{fit_on}")
-    model.write().overwrite().save(os.path.join(path, "model"))
-    spark.createDataFrame([(design.to_json(),)], "design string").coalesce(1).write.mode(
-        "overwrite").json(os.path.join(path, "design"))
+    saved = [(design.to_json(), model.coefficients.toArray().tolist(), model.intercept)]
+    write_table(spark.createDataFrame(saved, "design string, coefficients array<double>, intercept double"),
+                f"propensity_{fit_on}", "models")
     return spark.createDataFrame(_coef_rows(design, model), "feature string, coef double")
 
 
@@ -307,6 +279,30 @@ def odds_ratio_top_bottom(spark: SparkSession, base: str, n: int = 5) -> DataFra
             .orderBy(F.col("side").desc(), "rank", "feature"))
 
 
+#: How the name of a category's column begins, and the type shown for it.
+FEATURE_TYPES = {"customer_state_": "Customer state", "product_category_": "Product category", "payment_type_": "Payment type"}
+
+
+def odds_ratio_chart(spark: SparkSession, base: str, feature_type: str | None = None, n: int = 5) -> DataFrame:
+    """Mean odds ratio per readable label, for the ``n`` strongest features on each side.
+
+    ``feature_type`` keeps one of 'Customer state', 'Product category', 'Payment
+    type' and 'Other'; the ranks are taken among the features kept.
+    """
+    kind = F.lit("Other")
+    for start, name in FEATURE_TYPES.items():
+        kind = F.when(F.col("feature").startswith(start), name).otherwise(kind)
+    label = display_name(F.regexp_replace("feature", "^(" + "|".join(FEATURE_TYPES) + ")", ""))
+    odds = odds_ratio_table_from(spark, base).select("odds_ratio", kind.alias("type"), label.alias("label"))
+    if feature_type:
+        odds = odds.where(F.col("type") == feature_type)
+    raises = F.col("odds_ratio") >= 1
+    strongest = Window.partitionBy(raises).orderBy(F.when(raises, -F.col("odds_ratio")).otherwise(F.col("odds_ratio")))
+    return (odds.withColumn("rank", F.dense_rank().over(strongest)).groupBy("label")
+            .agg(F.count("*").alias("features"), F.avg("odds_ratio").alias("avg_odds_ratio"), F.min("rank").alias("rank"))
+            .where(F.col("rank") <= n).drop("rank").orderBy(F.col("avg_odds_ratio").desc(), "label"))
+
+
 def feature_display_names(spark: SparkSession, base: str) -> DataFrame:
     """Readable label and numeric/categorical type for each model feature."""
     odds = odds_ratio_table_from(spark, base)
@@ -344,17 +340,10 @@ def wald_intervals(spark: SparkSession, base: str, alpha: float = 0.05) -> DataF
     t = catalog(spark, base)
     design, model = final_model_from(t)
     wdesign = design.with_options(drop_reference=True)
-    train = _rows(t, "train")
-    data = wdesign.features(train, [ID, LABEL]).withColumn("label", F.col(LABEL).cast("double"))
-    glr = GeneralizedLinearRegression(family="binomial", link="logit", regParam=0.0,
-                                      maxIter=100, tol=1e-10)
-    fit = glr.fit(_sized(data))
+    fit = fit_unpenalised(wdesign, _rows(t, "train"))
     names = wdesign.names + ["intercept"]
-    coefs = fit.coefficients.toArray().tolist() + [float(fit.intercept)]
-    try:
-        ses = list(fit.summary.coefficientStandardErrors)
-    except Exception:
-        ses = [None] * len(names)
+    coefs = fit.coefficients.toArray().tolist() + [fit.intercept]
+    ses = fit.standard_errors()
     z_crit = Z_95 if abs(alpha - 0.05) < 1e-12 else _z_quantile(1 - alpha / 2)
     deployed = dict(_coef_rows(design, model))
     rows = []

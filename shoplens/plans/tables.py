@@ -74,6 +74,12 @@ class Tables:
                 self._objects[key] = build()
         return self._objects[key]
 
+    def release(self) -> None:
+        """Free what the cached frames hold; they are computed anew when used again."""
+        for df in self._frames.values():
+            if df.storageLevel.useMemory or df.storageLevel.useDisk:
+                df.unpersist()
+
     # Shorthands for the cleaned tables.
     @property
     def orders(self) -> DataFrame:
@@ -121,7 +127,5 @@ def reset_catalogs() -> None:
     """Drop every shared catalog and release its cached frames."""
     with _CATALOGS_LOCK:
         for t in list(_CATALOGS.values()):
-            for df in t._frames.values():
-                if df.storageLevel.useMemory or df.storageLevel.useDisk:
-                    df.unpersist()
+            t.release()
         _CATALOGS.clear()

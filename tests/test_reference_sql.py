@@ -3,7 +3,7 @@
 import pytest
 
 from compare import compare, duck
-from shoplens.plans import analysis, dashboard, features
+from shoplens.plans import analysis, customers, dashboard, features
 from shoplens.sources import etl
 
 CASES = {
@@ -39,6 +39,11 @@ CASES = {
     "customer_rfm": (features.customer_rfm, features.CUSTOMER_RFM_SQL),
     "delivery_days_by_distance_band": (analysis.delivery_days_by_distance_band,
                                        analysis.DELIVERY_DAYS_BY_DISTANCE_BAND_SQL),
+    "order_status_history": (customers.order_status_history, customers.ORDER_STATUS_HISTORY_SQL),
+    "time_to_second_order": (customers.time_to_second_order, customers.TIME_TO_SECOND_ORDER_SQL),
+    "category_cross_sell": (customers.category_cross_sell, customers.CATEGORY_CROSS_SELL_SQL),
+    "cohort_customer_value": (customers.cohort_customer_value, customers.COHORT_CUSTOMER_VALUE_SQL),
+    "review_terms_by_score": (analysis.review_terms_by_score, analysis.REVIEW_TERMS_BY_SCORE_SQL),
 }
 
 
