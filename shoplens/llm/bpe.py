@@ -30,6 +30,8 @@ VOCABULARY = "word_bpe_49k.json"
 STEP = 1024
 #: Stretches and words whose tokens each worker remembers.
 REMEMBERED = 1 << 19
+#: Letters of the longest word that is remembered.
+LONGEST_REMEMBERED = 32
 #: Characters that are encoded at a time, up to the next white space.
 STRETCH = 1 << 16
 #: Text is cut by white space; these four controls don't count as such.
@@ -119,8 +121,14 @@ class Codec:
         names = {i: piece for piece, i in (spec["model"]["vocab"] | self.special).items()}
         #: The bytes each token adds to the decoded text; tokens are parted by a blank.
         self.written = [f"{names[i]} ".encode() for i in range(len(names))]
-        self.word = lru_cache(REMEMBERED)(self._word)
-        self.chunk = lru_cache(REMEMBERED)(self._chunk)
+        self.short_word = lru_cache(REMEMBERED)(self._word)
+        self.short_chunk = lru_cache(REMEMBERED)(self._chunk)
+
+    def word(self, word: str) -> bytes:
+        return self.short_word(word) if len(word) <= LONGEST_REMEMBERED else self._word(word)
+
+    def chunk(self, chunk: str) -> bytes:
+        return self.short_chunk(chunk) if len(chunk) <= LONGEST_REMEMBERED else self._chunk(chunk)
 
     def _word(self, word: str) -> bytes:
         return array("I", self.merges.tokens(word.encode().decode("latin-1").translate(self.letters))).tobytes()

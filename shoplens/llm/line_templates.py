@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import read, stored
+from shoplens.llm.tables import read, stored, written
 
 #: A template recurs if so many documents have it: a short one, a long line
 #: as it stands, and a long line of which a part varies.
@@ -82,8 +82,12 @@ def recurring_templates(docs: DataFrame, text: str, doc_id: str, least: int = LE
     form = F.col("template").bitwiseAND(F.lit(3))
     enough = F.when(form == SAME, min(least, LEAST_SAME)).when(form == SIMILAR, min(least, LEAST_SIMILAR)).otherwise(least)
     # Stored, so that the join reads both sides anew and can split a template that most documents have.
-    recurring = stored(rows.groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
-                       .where(F.col("n") >= enough).select("template", "first"))
+    often = rows.groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where(F.col("n") >= enough)
+    # Rows that repeat an id are one document.  As a written table their ids are small enough to send, so the others stay where they are.
+    repeated = written(docs.groupBy(docs[doc_id].alias("doc_id")).agg(F.count("*").alias("n")).where("n > 1 and doc_id is not null").select("doc_id"))
+    surplus = (rows.join(repeated, "doc_id", "left_semi").groupBy("template", "doc_id").agg((F.count("*") - 1).alias("more"))
+               .groupBy("template").agg(F.sum("more").alias("more")))
+    recurring = stored(often.join(surplus, "template", "left").where(F.col("n") - F.coalesce("more", F.lit(0)) >= enough).select("template", "first"))
     return (rows.join(recurring, "template").where(F.col("doc_id") > F.col("first"))
             .groupBy("doc_id").agg(F.collect_set("template").alias("templates")))
 

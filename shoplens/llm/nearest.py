@@ -112,6 +112,8 @@ def top_by_inner_product(vectors: DataFrame, is_query, k: int = 10, scale: int =
     equal scores rank by vec_id; with fewer candidates all are returned.
     Vectors that are null, empty or hold null or non-finite components, and
     rows without id, take no part.  Vectors of different length never meet.
+    Repeated rows are candidates of their own, but an id asks only once: with
+    different vectors it asks with the least of them.
     """
     whole = F.transform(vector, lambda x: F.floor(F.lit(float(scale)) * x.cast("double")).cast("double"))
     fine = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
@@ -121,7 +123,8 @@ def top_by_inner_product(vectors: DataFrame, is_query, k: int = 10, scale: int =
     shards = max(2 * vectors.sparkSession.sparkContext.defaultParallelism, -(-count // SHARD))
     blocks = max(1, -(-asking // BLOCK))
     trees = stored(_trees(rows.drop("asks"), shards))
-    queries = rows.where("asks").withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit("block")), F.lit(blocks))).drop("asks")
+    asked = rows.where("asks").groupBy("vec_id").agg(F.min(F.struct("vector", "dims")).alias("least")).select("vec_id", "least.*")
+    queries = asked.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit("block")), F.lit(blocks)))
     home = F.pmod("block", F.lit(shards))
     first = stored(_search(trees, queries.withColumns({"shard": home, "floor": F.lit(float("-inf"))}), k))
     reached = first.groupBy("query_id").agg(F.min("score").cast("double").alias("floor"), F.count("*").alias("n")).where(F.col("n") == k)

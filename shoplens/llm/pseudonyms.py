@@ -10,6 +10,7 @@ values never share one, and whoever holds the key can reverse it.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -31,7 +32,7 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
 ALPHABET_OF = {letter: alphabet for alphabet in ALPHABETS for letter in alphabet}
 FORMS = re.compile(r"""
-    (?P<email> [A-Za-z0-9._%+-]+ @ (?:[A-Za-z0-9-]+\.)+ [A-Za-z]{2,} )
+    (?<![A-Za-z0-9._%+-]) (?P<email> [A-Za-z0-9._%+-]++ @ (?:[A-Za-z0-9-]+\.)+ [A-Za-z]{2,} )
   | (?i:password|passwd|secret|token|api[_-]?key) \s? [=:] \s? ["']? (?P<secret> [A-Za-z0-9+/_-]{8,} )
   | \b (?P<access_key> AKIA[0-9A-Z]{16} ) \b
   | \b (?P<account> [A-Z]{2} [0-9]{2} (?: [ ]? [A-Z0-9]{4} ){2,7} (?: [ ]? [A-Z0-9]{1,3} )? ) \b
@@ -233,5 +234,10 @@ def pseudonymise(docs: DataFrame, key: bytes, text: str = "text", doc_id: str =
 
 
 def private_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Every document with pseudonyms; the key is the setting ``shoplens.pseudonym.key``."""
-    return pseudonymise(read(spark, base, "documents"), (spark.conf.get("shoplens.pseudonym.key", None) or "shoplens").encode())
+    """Every document with pseudonyms; the key is the setting ``shoplens.pseudonym.key``.
+
+    Without that setting a new random key is drawn, so that nobody can reverse
+    the pseudonyms; equal values are then linked within this result only.
+    """
+    key = spark.conf.get("shoplens.pseudonym.key", None)
+    return pseudonymise(read(spark, base, "documents"), key.encode() if key else os.urandom(32))
