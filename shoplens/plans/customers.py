@@ -146,7 +146,7 @@ FROM risk a JOIN risk b ON b.day <= a.day GROUP BY a.day"""
 CATEGORY_CROSS_SELL_SQL = CLEAN_TABLES_SQL + """,
 ranked AS (
   SELECT customer_unique_id, order_id, row_number() OVER (
-    PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp NULLS LAST, order_id) = 1 AS is_first
+    PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp NULLS FIRST, order_id) = 1 AS is_first
   FROM orders JOIN customers USING (customer_id)
 ), chosen AS (
   SELECT DISTINCT customer_unique_id AS person, is_first, product_category_name AS category
