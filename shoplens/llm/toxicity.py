@@ -32,6 +32,9 @@ FOLDS, HELD_OUT, CALIBRATED = 5, 0, 4
 TOXIC_TEXTS, ORDINARY_TEXTS = 2000, 4000
 #: Words in a window, compression level, and bytes of ordinary language.
 WINDOW, LEVEL, ORDINARY_BYTES = 16, 6, 48 * 1024
+#: The ordinary dictionary is made from one in so many windows of its texts; every
+#: window of every text is scored.
+SAMPLED_WINDOWS = 8
 #: Telling starts of words have at least so many letters and deviate by so
 #: many standard deviations from an equal spread over both kinds of text.
 LEAST_LETTERS, LEAST_DEVIATION = 3, 5.5
@@ -117,7 +120,7 @@ def _dictionaries(docs: DataFrame, known: DataFrame) -> tuple[bytes, bytes]:
         for batch in batches:
             yield pd.DataFrame({"toxic": batch["label"] >= 0.5,
                                 "words": [" ".join(sorted(set((t or "").lower().split()))) for t in batch["text"]],
-                                "windows": [windows(t)[::8] for t in batch["text"]]})
+                                "windows": [windows(t)[::SAMPLED_WINDOWS] for t in batch["text"]]})
 
     # At most TOXIC_TEXTS + ORDINARY_TEXTS ids, so they fit into every task.
     found = (docs.join(F.broadcast(chosen), "doc_id").select("label", "text")
