@@ -1,11 +1,12 @@
 """Global ranks and running totals without a single-task window.
 
 ``Window.orderBy`` with no partition sends every row to one task.  Instead
-the ordering key is cut into ranges at sampled boundaries; each
+Spark cuts the rows into ranges of the whole sort order, tie-breakers
+included, so that a key which most rows share is split as well.  Each
 (group, range) is ranked by a window of bounded size, and the sizes/sums of
 earlier ranges are added as offsets computed on a tiny per-range table.  The
-boundaries only decide how work is split: the ranks and sums are exact for
-any choice of them.
+borders only decide how work is split: the ranks and sums are exact for any
+choice of them.
 """
 
 from __future__ import annotations
@@ -16,58 +17,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 1024
+from shoplens.session import checkpoint_dir
 
+ROWS_PER_RANGE = 2_000_000
 
-def _range_index(df: DataFrame, key: str, descending: bool, total_rows: int,
-                 rows_per_range: int) -> Column:
-    """Range number of each row, 0 for the first range in the chosen order."""
-    ranges = min(MAX_RANGES, max(1, math.ceil(total_rows / rows_per_range)))
-    if ranges == 1:
-        return F.lit(0)
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = sorted(set(df.where(F.col(key).isNotNull()).approxQuantile(key, probs, 0.001)))
-    if not cuts:
-        return F.lit(0)
-    k = F.col(key)
-    at_or_below = _count_cuts_at_or_below(k, [float(c) for c in cuts], 0, len(cuts))
-    return F.lit(len(cuts)) - at_or_below if descending else at_or_below
 
+def _in_ranges(df: DataFrame, order: Sequence[Column], rows_per_range: int) -> DataFrame:
+    """``df`` with ``__range``, which rises along ``order``.
 
-def _count_cuts_at_or_below(k: Column, cuts: list[float], lo: int, hi: int) -> Column:
-    """Number of sorted ``cuts`` <= k, as a balanced binary search of CASE tests."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(k >= F.lit(cuts[mid - 1]), _count_cuts_at_or_below(k, cuts, mid, hi)).otherwise(
-        _count_cuts_at_or_below(k, cuts, lo, mid - 1))
+    Rows in more than one range are stored in the shared checkpoint folder, so
+    that every later read, one after a lost executor included, sees the same borders.
+    """
+    ranges = math.ceil(df.count() / rows_per_range)
+    if ranges <= 1:
+        return df.withColumn("__range", F.lit(0))
+    checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(ranges, *order).withColumn("__range", F.spark_partition_id()).checkpoint()
 
 
 def ordered_totals(df: DataFrame, key: str, *, descending: bool = False,
                    tie_breakers: Sequence[Column] = (), partition_by: Sequence[str] = (),
                    sums: dict[str, Column] | None = None, position: str | None = None,
-                   group_size: str | None = None,
+                   group_size: str | None = None, copies: Column | None = None,
                    rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Add inclusive running sums (and a 1-based position) in key order.
 
     ``sums`` maps output names to columns whose running sum is wanted;
     ``position`` names a running row count (a rank with ties broken by
     ``tie_breakers``); ``group_size`` names the group's total row count.
-    ``key`` must be numeric.  Running values restart for each
-    ``partition_by`` group.
+    With ``copies`` a row counts as that many rows in both.  Running values
+    restart for each ``partition_by`` group; NULL is a group like any other.
     """
     sums = dict(sums or {})
-    if position:
-        sums[position] = F.lit(1)
-    if group_size and not position:
-        sums["__n"] = F.lit(1)
-    total_rows = df.count()
-    rng = _range_index(df, key, descending, total_rows, rows_per_range)
+    counter = position or "__n"
+    if position or group_size:
+        sums[counter] = F.lit(1) if copies is None else copies
     parts = list(partition_by)
-    base = df.withColumn("__range", rng)
-    for name, col in sums.items():
-        base = base.withColumn(f"__v_{name}", col)
+    k = F.col(key).desc() if descending else F.col(key).asc()
+    base = _in_ranges(df.withColumns({f"__v_{name}": col for name, col in sums.items()}),
+                      [*[F.col(p) for p in parts], k, *tie_breakers], rows_per_range)
 
     per_range = base.groupBy(*parts, "__range").agg(
         *[F.sum(f"__v_{n}").alias(f"__t_{n}") for n in sums])
@@ -75,14 +63,16 @@ def ordered_totals(df: DataFrame, key: str, *, descending: bool = False,
         Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*parts)
     offsets = per_range.select(
-        *parts, "__range",
+        *[F.col(p).alias(f"__g_{p}") for p in parts], F.col("__range").alias("__g_range"),
         *[F.coalesce(F.sum(f"__t_{n}").over(before), F.lit(0)).alias(f"__o_{n}") for n in sums],
-        *([F.sum(f"__t_{position or '__n'}").over(whole).alias("__gsize")] if group_size else []))
+        *([F.sum(f"__t_{counter}").over(whole).alias("__gsize")] if group_size else []))
 
-    k = F.col(key).desc() if descending else F.col(key).asc()
     inner = Window.partitionBy(*parts, "__range").orderBy(k, *tie_breakers).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranked = base.join(offsets, [*parts, "__range"])
+    same = F.col("__range") == F.col("__g_range")
+    for p in parts:
+        same = same & F.col(p).eqNullSafe(F.col(f"__g_{p}"))
+    ranked = base.join(offsets, same)
     out = ranked.select(
         *df.columns,
         *[(F.sum(f"__v_{n}").over(inner) + F.col(f"__o_{n}")).alias(n)

@@ -1,9 +1,9 @@
 """Exact, linearly interpolated quantiles computed by distributed selection.
 
 Spark's exact ``percentile`` holds a whole group's values in one buffer.
-Here values are ranked with :func:`ordered_totals` and only the order
-statistics around each position ``q * (n - 1)`` are brought to the driver:
-at most two rows per group and quantile.
+Here equal values are counted first, so a value that most rows share is one
+row from then on; :func:`ordered_totals` then tells which places of its group
+each distinct value takes.
 """
 
 from __future__ import annotations
@@ -11,65 +11,40 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.ordering import ordered_totals
+from shoplens.operators.ordering import ROWS_PER_RANGE, ordered_totals
 
 
-# Largest group whose values may be buffered in one task by Spark's exact
-# ``percentile``; bigger groups use distributed selection.
-IN_TASK_LIMIT = 1_000_000
-
-
-def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float],
-                    group_by: Sequence[str] = (),
-                    in_task_limit: int = IN_TASK_LIMIT) -> dict[tuple, dict[float, float | None]]:
+def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float], group_by: Sequence[str] = (),
+                    rows_per_range: int = ROWS_PER_RANGE) -> dict[tuple, dict[float, float]]:
     """{group key tuple: {q: value}} over the non-null values of ``column``.
 
-    Group sizes are counted first; when every group holds at most
-    ``in_task_limit`` values they are answered by one ``percentile``
-    aggregate, otherwise by ranking (no group is ever gathered in one task).
+    One row per group reaches the driver; a group without values has no entry.
     """
     groups = list(group_by)
-    vals = df.where(F.col(column).isNotNull()).select(
-        *groups, F.col(column).cast("double").alias("__x"))
-    sizes = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n")).collect()
-    if not sizes:
-        return {}
-    if max(r["__n"] for r in sizes) <= in_task_limit:
-        got = vals.groupBy(*groups).agg(
-            F.percentile("__x", F.array(*[F.lit(float(q)) for q in qs])).alias("__q")).collect()
-        return {tuple(r[g] for g in groups): dict(zip(qs, r["__q"])) for r in got}
-    ranked = ordered_totals(vals, "__x", partition_by=groups, position="__pos",
-                            group_size="__n")
-    counts = {tuple(r[g] for g in groups): r["__n"]
-              for r in ranked.select(*groups, "__n").distinct().collect()} \
-        if groups else None
-    if not groups:
-        n_row = ranked.select("__n").limit(1).collect()
-        counts = {(): n_row[0]["__n"]} if n_row else {}
-    wanted = set()
-    for n in counts.values():
-        for q in qs:
-            p = q * (n - 1)
-            wanted.add(int(math.floor(p)) + 1)
-            wanted.add(int(math.ceil(p)) + 1)
-    picked = ranked.where(F.col("__pos").isin(sorted(wanted))).select(
-        *groups, "__pos", "__x", "__n").collect()
-    table: dict[tuple, dict[int, float]] = {}
-    for r in picked:
-        table.setdefault(tuple(r[g] for g in groups), {})[r["__pos"]] = r["__x"]
-    out: dict[tuple, dict[float, float | None]] = {}
-    for key, n in counts.items():
-        at = table.get(key, {})
-        res = {}
-        for q in qs:
-            p = q * (n - 1)
-            lo, hi = int(math.floor(p)), int(math.ceil(p))
-            a, b = at.get(lo + 1), at.get(hi + 1)
-            res[q] = None if a is None or b is None else a + (b - a) * (p - lo)
-        out[key] = res
+    counted = (df.where(F.col(column).isNotNull())
+               .groupBy(*groups, F.col(column).cast("double").alias("__x")).agg(F.count(F.lit(1)).alias("__copies")))
+    placed = ordered_totals(counted, "__x", partition_by=groups, position="__upto", group_size="__n",
+                            copies=F.col("__copies"), rows_per_range=rows_per_range)
+
+    def value_at(place: Column) -> Column:
+        """The value at a place of the sorted group, counted from 0."""
+        covers = (place < F.col("__upto")) & (place >= F.col("__upto") - F.col("__copies"))
+        return F.max(F.when(covers, F.col("__x")))
+
+    places = [F.lit(float(q)) * (F.col("__n") - 1) for q in qs]
+    found = placed.groupBy(*groups, "__n").agg(
+        *[value_at(F.floor(p)).alias(f"__low{i}") for i, p in enumerate(places)],
+        *[value_at(F.ceil(p)).alias(f"__high{i}") for i, p in enumerate(places)])
+    out = {}
+    for r in found.collect():
+        values = {}
+        for i, q in enumerate(qs):
+            low, high, place = r[f"__low{i}"], r[f"__high{i}"], q * (r["__n"] - 1)
+            values[q] = low if low == high else low + (high - low) * (place - math.floor(place))
+        out[tuple(r[g] for g in groups)] = values
     return out
 
 
@@ -77,7 +52,3 @@ def exact_quantile_values(df: DataFrame, column: str, qs: Sequence[float]) -> di
     """Quantiles of one column over all rows; NULLs when there are no values."""
     res = exact_quantiles(df, column, qs)
     return res.get((), {q: None for q in qs})
-
-
-def exact_median(df: DataFrame, column: str) -> float | None:
-    return exact_quantile_values(df, column, [0.5])[0.5]

@@ -11,8 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from shoplens.operators.ordering import ordered_totals
 from shoplens.operators.scalars import with_scalars
@@ -67,48 +70,65 @@ def score_metrics_from(scored: DataFrame, score: str = "repeat_probability",
           .alias(f"capture_top{int(k * 100)}_pct") for k in TOP_SHARES])
 
 
-def _poisson_one(u: F.Column, max_k: int = 15) -> F.Column:
-    """Inverse-CDF draw from Poisson(1) for a uniform u in [0, 1)."""
-    cdf, term, acc = [], math.exp(-1.0), 0.0
-    for k in range(max_k):
-        acc += term
-        cdf.append(acc)
-        term /= (k + 1)
-    draw = F.lit(0)
-    for c in cdf:
-        draw = draw + (u >= F.lit(c)).cast("int")
-    return draw
+#: Test rows whose draws are made together.
+DRAW_BLOCK = 1000
 
 
-def bootstrap_metrics(scored: DataFrame, resamples: int = 1000, seed: int = 42,
-                      score: str = "repeat_probability", label: str = "actual_repeat_purchase",
+def _block_copies(block: int, n: int, resamples: int, seed: int) -> np.ndarray:
+    """How often each resample draws each row of a block: one line per resample.
+
+    A resample is n uniform draws from n rows.  They are shared out by halving
+    the blocks again and again, each half taking its binomial part.  The seed
+    of a split depends on its place alone, so all tasks agree on the splits
+    they have in common and every resample has exactly n draws.
+    """
+    def rows(first: int, end: int) -> int:
+        return min(end * DRAW_BLOCK, n) - first * DRAW_BLOCK
+
+    draws = np.full(resamples, n)
+    first, end = 0, math.ceil(n / DRAW_BLOCK)
+    while end - first > 1:
+        middle = (first + end) // 2
+        left = np.random.default_rng([seed, first, end]).binomial(draws, rows(first, middle) / rows(first, end))
+        if block < middle:
+            draws, end = left, middle
+        else:
+            draws, first = draws - left, middle
+    size = rows(first, end)
+    return np.random.default_rng([seed, first, end]).multinomial(draws, np.full(size, 1 / size))
+
+
+def resampled(scored: DataFrame, resamples: int = 1000, seed: int = 42, score: str = "repeat_probability",
+              label: str = "actual_repeat_purchase", id_col: str = "customer_unique_id") -> DataFrame:
+    """Rows of ``resamples`` resamples with replacement: ``rep`` and ``w``, the copies drawn."""
+    placed = ordered_totals(scored.select(id_col, score, F.col(label).cast("int").alias(label)), score,
+                            descending=True, tie_breakers=[F.col(id_col).asc()], position="place", group_size="n")
+
+    def draw(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("place")
+        copies = _block_copies(int(rows["block"].iloc[0]), int(rows["n"].iloc[0]), resamples, seed)
+        return rows.drop(columns=["block", "place"]).assign(copies=list(copies.T))
+
+    kept = placed.select(id_col, score, label, "n").schema.add("copies", ArrayType(LongType()))
+    drawn = (placed.withColumn("block", F.floor((F.col("place") - 1) / DRAW_BLOCK))
+             .groupBy("block").applyInPandas(draw, kept))
+    return drawn.select(id_col, score, label, "n", F.posexplode("copies").alias("rep", "w")).where(F.col("w") > 0)
+
+
+def bootstrap_metrics(rows: DataFrame, score: str = "repeat_probability", label: str = "actual_repeat_purchase",
                       id_col: str = "customer_unique_id") -> DataFrame:
-    """Per resample: AUC, AP and top-k capture on a with-replacement resample.
-
-    Each test row enters resample r with a Poisson(1) multiplicity drawn
-    from a hash of (row id, r, seed) -- the Poisson bootstrap, which matches
-    the multinomial resample of n draws as n grows and lets every
-    (resample, row) pair be drawn independently on any executor.  The
-    resample table is ``resamples`` times the test set; resamples with one
-    class only are dropped.
+    """Per resample of :func:`resampled`: AUC, AP and top-k capture.
+
+    Resamples with one class only are dropped.
     """
-    h = F.xxhash64(F.col(id_col), F.col("rep"), F.lit(seed))
-    u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
-    rows = (scored.select(id_col, score, F.col(label).cast("int").alias(label),
-                          F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("rep"))
-            .withColumn("w", _poisson_one(u))
-            .where(F.col("w") > 0))
-    rows = rows.persist()
     core = auc_ap(rows, score, label, weight="w", partition_by=["rep"])
-    sizes = rows.groupBy("rep").agg(F.sum("w").alias("n_b"))
     cum = ordered_totals(rows, score, descending=True, tie_breakers=[F.col(id_col).asc()],
                          partition_by=["rep"], sums={"cw": F.col("w")})
-    cum = cum.join(sizes, "rep")
 
     def taken(k: float) -> F.Column:
-        """Copies of this row inside the first floor(n_b * k) positions."""
+        """Copies of this row inside the first floor(n * k) positions."""
         return F.greatest(F.lit(0), F.least(
-            F.col("w"), F.floor(F.col("n_b") * k) - (F.col("cw") - F.col("w"))))
+            F.col("w"), F.floor(F.col("n") * k) - (F.col("cw") - F.col("w"))))
 
     caps = cum.groupBy("rep").agg(
         *[F.sum(F.col(label) * taken(k)).alias(f"hit{int(k * 100)}") for k in TOP_SHARES])
@@ -126,11 +146,13 @@ def bootstrap_intervals(scored: DataFrame, resamples: int = 1000, alpha: float =
                         seed: int = 42, **cols) -> DataFrame:
     """point, percentile interval and resamples used, one row per metric."""
     point = score_metrics_from(scored, **cols)
-    per = bootstrap_metrics(scored, resamples, seed, **cols)
+    rows = resampled(scored, resamples, seed, **cols).persist()
+    per = bootstrap_metrics(rows, **cols)
     qs = F.array(F.lit(alpha / 2), F.lit(1 - alpha / 2))
     stats = per.agg(F.count(F.lit(1)).alias("n_used"),
                     *[F.percentile(m, qs).alias(m) for m in METRICS])
     joined = with_scalars(point, stats.withColumnsRenamed({m: f"b_{m}" for m in METRICS}))
+    rows.unpersist()
     stack = ", ".join(f"'{m}', {m}, b_{m}[0], b_{m}[1]" for m in METRICS)
     return joined.select(
         F.expr(f"stack({len(METRICS)}, {stack}) as (metric, point, ci_low, ci_high)"),

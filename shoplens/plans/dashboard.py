@@ -7,7 +7,7 @@ aggregates so the order table is scanned once per question.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import cents, pct_round, ratio_round
@@ -333,6 +333,14 @@ def kpi_overview(spark: SparkSession, base: str) -> DataFrame:
                     "avg_order_value", "repeat_purchase_rate_pct"))
 
 
+def calendar_labels(date: str) -> dict[str, Column]:
+    """The calendar's columns for a date column."""
+    return {
+        "year": F.year(date), "month_no": F.month(date), "month_name": F.date_format(date, "MMMM"),
+        "quarter_no": F.quarter(date), "quarter": F.concat(F.lit("Qtr "), F.quarter(date).cast("string")),
+        "day": F.dayofmonth(date)}
+
+
 def calendar_dimension(spark: SparkSession, base: str) -> DataFrame:
     """Every date from 1 January of the first purchase year to 31 December of the last."""
     bounds = catalog(spark, base).orders.agg(
@@ -341,12 +349,7 @@ def calendar_dimension(spark: SparkSession, base: str) -> DataFrame:
     days = (bounds.where(F.col("y0").isNotNull())
             .select(F.explode(F.sequence(F.make_date("y0", F.lit(1), F.lit(1)),
                                          F.make_date("y1", F.lit(12), F.lit(31)))).alias("date")))
-    return days.select(
-        "date", F.year("date").alias("year"), F.month("date").alias("month_no"),
-        F.date_format("date", "MMMM").alias("month_name"),
-        F.quarter("date").alias("quarter_no"),
-        F.concat(F.lit("Qtr "), F.quarter("date").cast("string")).alias("quarter"),
-        F.dayofmonth("date").alias("day"))
+    return days.select("date", *[c.alias(name) for name, c in calendar_labels("date").items()])
 
 
 def retention_and_volume_views(spark: SparkSession, base: str,

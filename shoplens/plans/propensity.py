@@ -233,6 +233,10 @@ def _coef_rows(design: Design, model) -> list[tuple[str, float]]:
     return list(zip(design.names, coefs)) + [("intercept", float(model.intercept))]
 
 
+def _model_name(spark: SparkSession, base: str) -> str:
+    return MODEL_NAMES[chosen_interactions(catalog(spark, base))]
+
+
 def final_model_from(t: Tables, fit_on: str = "train"):
     """(design, model) with the cross-validated interaction choice."""
     return fitted_model(t, chosen_interactions(t), fit_on)
@@ -259,7 +263,7 @@ def odds_ratio_table_from(spark: SparkSession, base: str) -> DataFrame:
 
 def odds_ratio_table(spark: SparkSession, base: str) -> DataFrame:
     """Odds ratios of the model's features, sorted by coefficient; exported."""
-    return export(odds_ratio_table_from(spark, base), ODDS_EXPORT).orderBy(
+    return export(odds_ratio_table_from(spark, base), ODDS_EXPORT, _model_name(spark, base)).orderBy(
         F.col("coef").desc())
 
 
@@ -314,6 +318,7 @@ def feature_display_names(spark: SparkSession, base: str) -> DataFrame:
 
 
 ODDS_EXPORT = "repeat_purchase_odds_ratios"
+METRICS_EXPORT = "repeat_purchase_model_metrics"
 GEO_FEATURES = ["customer_seller_distance_km", "same_state", "seller_state_seller_count"]
 
 
@@ -360,7 +365,7 @@ def wald_intervals(spark: SparkSession, base: str, alpha: float = 0.05) -> DataF
         rows, "feature string, coef double, se double, z double, p_value double, ci_low double, "
               "ci_high double, or_low double, or_high double, excludes_zero boolean, "
               "deployed_coef double")
-    return export(out, "repeat_purchase_confidence_intervals")
+    return export(out, "repeat_purchase_confidence_intervals", _model_name(spark, base))
 
 
 def _z_quantile(p: float) -> float:
@@ -463,7 +468,7 @@ def bootstrap_metric_intervals(spark: SparkSession, base: str, resamples: int =
     """Percentile bootstrap intervals of the test-set metrics; exported."""
     scores = test_scores_from(catalog(spark, base))
     out = bootstrap_intervals(scores, resamples=resamples, alpha=alpha, seed=seed)
-    return export(out, "repeat_purchase_metric_confidence_intervals")
+    return export(out, "repeat_purchase_metric_confidence_intervals", _model_name(spark, base))
 
 
 def _run_stamp(spark: SparkSession) -> tuple[str, datetime]:
@@ -492,7 +497,7 @@ def model_metrics_row(spark: SparkSession, base: str) -> DataFrame:
                                        "base_rate double, lift_top10 double, lift_top20 double, "
                                        "n_train bigint, n_test bigint, run_at timestamp_ntz")
     return export(out.withColumn("run_at", F.col("run_at").cast("timestamp")),
-                  "repeat_purchase_model_metrics")
+                  METRICS_EXPORT)
 
 
 def score_candidates(spark: SparkSession, base: str) -> DataFrame:

@@ -15,6 +15,7 @@ from shoplens.plans.tables import catalog
 from shoplens.session import output_root
 from shoplens.sources.sinks import append_table, current_version, export, single_run
 
+HYPOTHESIS_EXPORT = "repeat_purchase_hypothesis_tests"
 HYPOTHESIS_SCHEMA = (
     "hypothesis string, test string, statistic_name string, statistic double, p_value double, "
     "dof double, effect_size_name string, effect_size double, significant_05 boolean, "
@@ -50,7 +51,7 @@ def hypothesis_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def hypothesis_tests_table(spark: SparkSession, base: str) -> DataFrame:
     """Welch, chi-square and likelihood-ratio results in one ten-column table; exported."""
-    return export(hypothesis_rows(spark, base), "repeat_purchase_hypothesis_tests")
+    return export(hypothesis_rows(spark, base), HYPOTHESIS_EXPORT)
 
 
 def verdict_text(p: F.Column, significant: F.Column) -> F.Column:

@@ -86,13 +86,16 @@ def single_run(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset("shoplens.run_at")
 
 
-def export(df: DataFrame, name: str) -> DataFrame:
+def export(df: DataFrame, name: str, model: str | None = None) -> DataFrame:
     """Write ``df`` as a table and a CSV copy, both stamped with the run's tag
-    and time; return the stored rows with the original columns."""
+    and time and the ``model`` they describe, if any; return the stored rows
+    with the original columns."""
     spark = df.sparkSession
     tag, at = run_stamp(spark)
     stamped = df.withColumns({"run_tag": F.lit(tag),
                               "run_at": F.lit(at).cast("timestamp_ntz").cast("timestamp")})
+    if model:
+        stamped = stamped.withColumn("model", F.lit(model))
     stored = write_table(stamped, name, "dashboard")
     write_csv(stored, name)
     return stored.select(*df.columns)

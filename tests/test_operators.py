@@ -10,7 +10,7 @@ from shoplens.functions.distributions import chi2_sf, normal_two_sided, t_two_si
 from shoplens.operators.contingency import chi_square, cramers_v
 from shoplens.operators.ordering import ordered_totals, rank_and_decile
 from shoplens.operators.quantiles import exact_quantiles
-from shoplens.operators.scoring import bootstrap_intervals, score_metrics_from
+from shoplens.operators.scoring import METRICS, bootstrap_intervals, resampled, score_metrics_from
 
 SCORE_SCHEMA = "customer_unique_id string, repeat_probability double, actual_repeat_purchase int"
 
@@ -50,16 +50,26 @@ def test_running_totals_per_group(spark):
         assert [c for _, c in mine] == list(np.cumsum([v for _, v in vals]))
 
 
-@pytest.mark.parametrize("limit", [0, 10 ** 6])
-def test_exact_quantiles_match_numpy(spark, limit):
+@pytest.mark.parametrize("rows_per_range", [40, 10 ** 6])
+def test_exact_quantiles_match_numpy(spark, rows_per_range):
     random.seed(7)
-    rows = [(g, random.gauss(0, 1)) for g in (0, 1) for _ in range(257)]
+    rows = [(g, random.gauss(0, 1)) for g in (0, None) for _ in range(257)]
+    rows += [(0, 0.25)] * 900 + [(None, None)] * 9
     df = spark.createDataFrame(rows, "g int, x double")
     qs = [0.0, 0.05, 0.25, 0.5, 0.99, 1.0]
-    got = exact_quantiles(df, "x", qs, group_by=["g"], in_task_limit=limit)
-    for g in (0, 1):
-        want = np.percentile([x for gg, x in rows if gg == g], [q * 100 for q in qs])
+    got = exact_quantiles(df, "x", qs, group_by=["g"], rows_per_range=rows_per_range)
+    for g in (0, None):
+        want = np.percentile([x for gg, x in rows if gg == g and x is not None], [q * 100 for q in qs])
         assert np.allclose([got[(g,)][q] for q in qs], want)
+    assert exact_quantiles(df.limit(0), "x", qs) == {}
+
+
+def test_one_key_for_most_rows_is_split_and_ranked(spark):
+    rows = [(f"id{i:04d}", 0.5 if i % 10 else i / 1000) for i in range(1000)]
+    df = spark.createDataFrame(rows, "customer_unique_id string, repeat_probability double").repartition(6)
+    out = rank_and_decile(df, rows_per_range=100).orderBy("rank").collect()
+    assert [r["rank"] for r in out] == list(range(1, 1001))
+    assert [r.customer_unique_id for r in out] == [i for i, _ in sorted(rows, key=lambda r: (-r[1], r[0]))]
 
 
 def _brute_metrics(rows):
@@ -91,28 +101,40 @@ def test_score_metrics_brute_force(spark):
     assert math.isclose(m.capture_top10_pct, caps[0]) and math.isclose(m.capture_top20_pct, caps[1])
 
 
-def test_bootstrap_close_to_multinomial_reference(spark):
+def _weighted_metrics(p, y, w):
+    """The four metrics of rows sorted by falling score that count ``w`` times each."""
+    _, group = np.unique(-p, return_inverse=True)
+    pos, neg = np.bincount(group, w * y), np.bincount(group, w * (1 - y))
+    tp, fp = np.cumsum(pos), np.cumsum(neg)
+    seen = tp + fp > 0
+    before = np.cumsum(w) - w
+    captures = [100 * (y * np.clip(math.floor(w.sum() * k) - before, 0, w)).sum() / pos.sum() for k in (0.1, 0.2)]
+    return [1 - (pos * (fp - neg / 2)).sum() / (pos.sum() * neg.sum()),
+            (pos[seen] * tp[seen] / (tp + fp)[seen]).sum() / pos.sum(), *captures]
+
+
+def test_every_bootstrap_bound_is_near_an_independent_bootstrap(spark):
     rng = np.random.default_rng(0)
-    n = 600
+    n = 2500
     y = (rng.random(n) < 0.25).astype(int)
-    p = np.clip(0.25 + 0.2 * (y - 0.25) + rng.normal(0, 0.2, n), 0, 1)
-    rows = [(f"i{i}", float(p[i]), int(y[i])) for i in range(n)]
-    out = {r.metric: r for r in bootstrap_intervals(spark.createDataFrame(rows, SCORE_SCHEMA),
-                                                    resamples=1000).collect()}
-    aucs = []
-    for _ in range(1000):
-        idx = rng.integers(0, n, n)
-        yy, pp = y[idx], p[idx]
-        pos, neg = pp[yy == 1], pp[yy == 0]
-        order = np.sort(np.concatenate([pos, neg]))
-        ranks = np.searchsorted(order, pos, side="left") + (
-            np.searchsorted(order, pos, side="right") - np.searchsorted(order, pos, side="left") + 1) / 2
-        aucs.append((ranks.sum() - len(pos) * (len(pos) + 1) / 2) / (len(pos) * len(neg)))
-    lo, hi = np.percentile(aucs, [2.5, 97.5])
-    r = out["roc_auc"]
-    width = hi - lo
-    assert r.ci_low <= r.point <= r.ci_high and r.n_used == 1000
-    assert abs(r.ci_low - lo) < 0.15 * width and abs(r.ci_high - hi) < 0.15 * width
+    p = np.round(np.clip(0.25 + 0.2 * (y - 0.25) + rng.normal(0, 0.2, n), 0, 1), 3)
+    ids = np.array([f"i{i:04d}" for i in range(n)])
+    out = {r.metric: r for r in bootstrap_intervals(
+        spark.createDataFrame(list(zip(ids.tolist(), p.tolist(), y.tolist(), strict=True)), SCORE_SCHEMA), resamples=1000).collect()}
+    order = np.lexsort((ids, -p))
+    p, y = p[order], y[order]
+    values = np.array([_weighted_metrics(p, y, np.bincount(rng.integers(0, n, n), minlength=n)) for _ in range(4000)])
+    for metric, drawn in zip(METRICS, values.T, strict=True):
+        low, high = np.percentile(drawn, [2.5, 97.5])
+        r = out[metric]
+        assert r.ci_low <= r.point <= r.ci_high and r.n_used == 1000
+        assert abs(r.ci_low - low) < 0.1 * (high - low) and abs(r.ci_high - high) < 0.1 * (high - low)
+
+
+def test_every_resample_has_as_many_draws_as_rows(spark):
+    rows = [(f"i{i}", i / 2300, i % 2) for i in range(2300)]
+    drawn = resampled(spark.createDataFrame(rows, SCORE_SCHEMA), resamples=20).groupBy("rep").sum("w").collect()
+    assert sorted((r[0], r[1]) for r in drawn) == [(rep, 2300) for rep in range(20)]
 
 
 def test_chi_square_and_yates():

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import compare, duck
-from shoplens.plans import analysis, customers, dashboard, features
+from shoplens.plans import analysis, customers, dashboard, features, marketplace
 from shoplens.sources import etl
 
 CASES = {
@@ -43,6 +43,8 @@ CASES = {
     "time_to_second_order": (customers.time_to_second_order, customers.TIME_TO_SECOND_ORDER_SQL),
     "category_cross_sell": (customers.category_cross_sell, customers.CATEGORY_CROSS_SELL_SQL),
     "cohort_customer_value": (customers.cohort_customer_value, customers.COHORT_CUSTOMER_VALUE_SQL),
+    "seller_scorecard": (marketplace.seller_scorecard, marketplace.SELLER_SCORECARD_SQL),
+    "region_value_drivers": (marketplace.region_value_drivers, marketplace.REGION_VALUE_DRIVERS_SQL),
     "review_terms_by_score": (analysis.review_terms_by_score, analysis.REVIEW_TERMS_BY_SCORE_SQL),
 }
 
