@@ -37,27 +37,34 @@ def order_status_history(spark: SparkSession, base: str) -> DataFrame:
     return write_table(status_versions(catalog(spark, base).raw("shop_orders")), "order_status_history")
 
 
-def _purchases(t: Tables) -> DataFrame:
+def purchases(t: Tables) -> DataFrame:
     """(customer_unique_id, order_id, bought) of every order with a purchase time and a customer."""
     orders = t.orders.where("order_purchase_timestamp is not null")
     return (orders.join(t.customers, "customer_id")
             .select("customer_unique_id", "order_id", F.col("order_purchase_timestamp").alias("bought")))
 
 
-def time_to_second_order(spark: SparkSession, base: str) -> DataFrame:
-    """Share of first-time buyers who have returned by each day after their first order.
+def days_to_second_order(t: Tables) -> DataFrame:
+    """Per person the first order, whether they returned, and the whole days until then or until last seen.
 
-    The Kaplan-Meier estimate: people who haven't returned yet count as
-    at risk up to the last day on which they could be seen.  Only the two
-    earliest purchases of a person are kept, before the rows are moved.
+    Only the two earliest purchases of a person are kept, before the rows are moved.
     """
-    t = catalog(spark, base)
     in_order = Window.partitionBy("customer_unique_id").orderBy("bought", "order_id")
-    earliest = _purchases(t).withColumn("place", F.row_number().over(in_order)).where("place <= 2")
-    people = earliest.groupBy("customer_unique_id").agg(F.min("bought").alias("first"), F.max("bought").alias("second"), F.count("*").alias("orders"))
+    earliest = purchases(t).withColumn("place", F.row_number().over(in_order)).where("place <= 2")
+    people = earliest.groupBy("customer_unique_id").agg(F.min(F.struct("bought", "order_id")).alias("first"), F.max("bought").alias("second"), F.count("*").alias("orders"))
     people = with_scalars(people, t.orders.agg(F.max("order_purchase_timestamp").alias("end")))
     returned = F.col("orders") == 2
-    days = people.select(floor_days(F.when(returned, F.col("second")).otherwise(F.col("end")), "first").cast("int").alias("day"), returned.alias("returned"))
+    return people.select("customer_unique_id", F.col("first.order_id").alias("first_order_id"), returned.alias("returned"),
+                         floor_days(F.when(returned, F.col("second")).otherwise(F.col("end")), "first.bought").cast("int").alias("day"))
+
+
+def time_to_second_order(spark: SparkSession, base: str) -> DataFrame:
+    """Share of first-time buyers who have returned by each day after their first order.
+
+    The Kaplan-Meier estimate: people who haven't returned yet count as
+    at risk up to the last day on which they could be seen.
+    """
+    days = days_to_second_order(catalog(spark, base))
     per_day = days.groupBy("day").agg(F.sum(F.col("returned").cast("long")).alias("returned"), F.sum((~F.col("returned")).cast("long")).alias("last_seen"))
     # One row per day from here on: the window holds no more rows than the data span days.
     up_to, from_here = Window.orderBy("day"), Window.orderBy("day").rowsBetween(0, Window.unboundedFollowing)
@@ -100,7 +107,7 @@ def cohort_customer_value(spark: SparkSession, base: str) -> DataFrame:
     Money is added up in whole cents.
     """
     t = catalog(spark, base)
-    bought = _purchases(t).join(order_payment_summary_from(t).select("order_id", "payment_value"), "order_id", "left").withColumn("month", _month_index(F.col("bought")))
+    bought = purchases(t).join(order_payment_summary_from(t).select("order_id", "payment_value"), "order_id", "left").withColumn("month", _month_index(F.col("bought")))
     monthly = bought.groupBy("customer_unique_id", "month").agg(F.count("*").alias("orders"), F.sum(F.coalesce(cents("payment_value"), F.lit(0))).alias("revenue"))
     starts = monthly.groupBy("customer_unique_id").agg(F.min("month").alias("cohort"))
     active = monthly.join(starts, "customer_unique_id").groupBy("cohort", "month").agg(

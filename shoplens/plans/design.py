@@ -9,6 +9,7 @@ expressions followed by ``VectorAssembler``.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from itertools import combinations
 
@@ -38,6 +39,7 @@ class Design:
     infrequent: dict[str, list[str]]
     interactions: bool = False
     drop_reference: bool = False
+    numeric: list[str] = field(default_factory=lambda: list(NUMERIC_FEATURES))
     names: list[str] = field(default_factory=list)
 
     def __post_init__(self):
@@ -48,10 +50,10 @@ class Design:
         return (x - F.lit(self.means[f])) / F.lit(self.stds[f])
 
     def _columns(self) -> list[tuple[str, Column]]:
-        cols = [(f"num__{f}", self._z(f)) for f in NUMERIC_FEATURES]
+        cols = [(f"num__{f}", self._z(f)) for f in self.numeric]
         if self.interactions:
             cols += [(f"num__{a} {b}", self._z(a) * self._z(b))
-                     for a, b in combinations(NUMERIC_FEATURES, 2)]
+                     for a, b in combinations(self.numeric, 2)]
         for c in CATEGORICAL_FEATURES:
             v = F.coalesce(F.col(c).cast("string"), F.lit(MISSING_LEVEL))
             kept = self.levels[c][1:] if self.drop_reference else self.levels[c]
@@ -71,9 +73,9 @@ class Design:
 
     def feature_shares(self) -> list[dict[str, float]]:
         """For each design column, the features it belongs to and their shares in it."""
-        shares = [{f: 1.0} for f in NUMERIC_FEATURES]
+        shares = [{f: 1.0} for f in self.numeric]
         if self.interactions:
-            shares += [{a: 0.5, b: 0.5} for a, b in combinations(NUMERIC_FEATURES, 2)]
+            shares += [{a: 0.5, b: 0.5} for a, b in combinations(self.numeric, 2)]
         for c in CATEGORICAL_FEATURES:
             kept = len(self.levels[c]) - self.drop_reference + bool(self.infrequent[c])
             shares += [{c: 1.0}] * kept
@@ -98,22 +100,22 @@ class Design:
         return json.dumps(asdict(self))
 
 
-def fit_design(df: DataFrame, interactions: bool = False) -> Design:
+def fit_design(df: DataFrame, interactions: bool = False, numeric: Sequence[str] = tuple(NUMERIC_FEATURES)) -> Design:
     """Fit imputation, scaling and level choice on the fitting rows ``df``."""
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
-        for f in NUMERIC_FEATURES])).alias("p")).select("p.*")
+        for f in numeric])).alias("p")).select("p.*")
     med = exact_quantiles(long.where(F.col("value").isNotNull()), "value", [0.5],
                           group_by=["feature"])
-    medians = {f: (med.get((f,), {}).get(0.5) if med.get((f,)) else None) for f in NUMERIC_FEATURES}
+    medians = {f: (med.get((f,), {}).get(0.5) if med.get((f,)) else None) for f in numeric}
     medians = {f: (v if v is not None else 0.0) for f, v in medians.items()}
-    filled = [F.coalesce(F.col(f).cast("double"), F.lit(medians[f])) for f in NUMERIC_FEATURES]
+    filled = [F.coalesce(F.col(f).cast("double"), F.lit(medians[f])) for f in numeric]
     m = df.agg(F.count(F.lit(1)).alias("__n"),
                *[F.avg(x).alias(f"m{i}") for i, x in enumerate(filled)],
                *[F.stddev_pop(x).alias(f"s{i}") for i, x in enumerate(filled)]).first()
     n = m["__n"]
-    means = {f: float(m[f"m{i}"] or 0.0) for i, f in enumerate(NUMERIC_FEATURES)}
-    stds = {f: (float(m[f"s{i}"]) if m[f"s{i}"] else 1.0) for i, f in enumerate(NUMERIC_FEATURES)}
+    means = {f: float(m[f"m{i}"] or 0.0) for i, f in enumerate(numeric)}
+    stds = {f: (float(m[f"s{i}"]) if m[f"s{i}"] else 1.0) for i, f in enumerate(numeric)}
 
     cats = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("col"),
@@ -125,4 +127,4 @@ def fit_design(df: DataFrame, interactions: bool = False) -> Design:
     for r in counts:
         (levels if r["count"] >= MIN_LEVEL_SHARE * n else rare)[r["col"]].append(r["level"])
     return Design(medians, means, stds, {c: sorted(v) for c, v in levels.items()},
-                  {c: sorted(v) for c, v in rare.items()}, interactions)
+                  {c: sorted(v) for c, v in rare.items()}, interactions, numeric=list(numeric))

@@ -128,20 +128,8 @@ def censoring_cutoff(orders: DataFrame) -> DataFrame:
         shifted.cast("timestamp_ntz").alias("cutoff"))
 
 
-def _first_order_features(t: Tables, side: str) -> DataFrame:
-    """Feature rows of delivered first orders on one side of the cutoff.
-
-    ``side`` is ``train`` (first purchase before the cutoff midnight) or
-    ``score`` (at or after it).
-    """
-    first = first_order_per_person_from(t)
-    bounds = censoring_cutoff(t.orders).select("cutoff")
-    ts = F.col("first_purchase_ts")
-    in_side = ts < F.col("cutoff") if side == "train" else ts >= F.col("cutoff")
-    people = (with_scalars(first, bounds)
-              .where(F.col("delivered").isNotNull() & ts.isNotNull() & in_side)
-              .drop("cutoff"))
-
+def first_order_details(t: Tables, people: DataFrame) -> DataFrame:
+    """``people`` with what their first order held and cost, its seller and both positions."""
     geo = t.geolocation
     cust_geo = geo.select(F.col("geolocation_zip_code_prefix").alias("customer_zip_code_prefix"),
                           F.col("geolocation_lat").alias("customer_lat"),
@@ -152,18 +140,33 @@ def _first_order_features(t: Tables, side: str) -> DataFrame:
     sellers = (t.sellers.select("seller_id", "seller_state", "seller_zip_code_prefix")
                .join(seller_geo, "seller_zip_code_prefix", "left")
                .join(sellers_per_state_from(t), "seller_state", "left"))
-    reviews = t.reviews.select(F.col("order_id").alias("first_order_id"),
-                               "review_score", "review_creation_date")
-
-    rows = (people
+    return (people
             .join(order_item_summary_from(t).withColumnRenamed("order_id", "first_order_id"),
                   "first_order_id", "left")
             .join(order_payment_summary_from(t).withColumnRenamed("order_id", "first_order_id"),
                   "first_order_id", "left")
-            .join(reviews, "first_order_id", "left")
             .join(cust_geo, "customer_zip_code_prefix", "left")
             .join(sellers, "seller_id", "left"))
 
+
+def _first_order_features(t: Tables, side: str) -> DataFrame:
+    """Feature rows of delivered first orders on one side of the cutoff.
+
+    ``side`` is ``train`` (first purchase before the cutoff midnight) or
+    ``score`` (at or after it).
+    """
+    first = first_order_per_person_from(t)
+    bounds = censoring_cutoff(t.orders).select("cutoff")
+    ts = F.col("first_purchase_ts")
+    in_side = ts < F.col("cutoff") if side == "train" else ts >= F.col("cutoff")
+    people = (with_scalars(first, bounds)
+              .where(F.col("delivered").isNotNull() & ts.isNotNull() & in_side)
+              .drop("cutoff"))
+
+    reviews = t.reviews.select(F.col("order_id").alias("first_order_id"),
+                               "review_score", "review_creation_date")
+    rows = first_order_details(t, people.join(reviews, "first_order_id", "left"))
+
     delay = fractional_days("review_creation_date", "delivered")
     out = rows.select(
         "customer_unique_id", "customer_state",

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import compare, duck
-from shoplens.plans import analysis, customers, dashboard, features, marketplace
+from shoplens.plans import analysis, coverage, customers, dashboard, features, marketplace, order_watch, recommendations
 from shoplens.sources import etl
 
 CASES = {
@@ -45,6 +45,10 @@ CASES = {
     "cohort_customer_value": (customers.cohort_customer_value, customers.COHORT_CUSTOMER_VALUE_SQL),
     "seller_scorecard": (marketplace.seller_scorecard, marketplace.SELLER_SCORECARD_SQL),
     "region_value_drivers": (marketplace.region_value_drivers, marketplace.REGION_VALUE_DRIVERS_SQL),
+    "payment_reconciliation": (order_watch.payment_reconciliation, order_watch.PAYMENT_RECONCILIATION_SQL),
+    "late_order_watch": (order_watch.late_order_watch, order_watch.LATE_ORDER_WATCH_SQL),
+    "product_recommendations": (recommendations.product_recommendations, recommendations.PRODUCT_RECOMMENDATIONS_SQL),
+    "seller_coverage_map": (coverage.seller_coverage_map, coverage.SELLER_COVERAGE_MAP_SQL),
     "review_terms_by_score": (analysis.review_terms_by_score, analysis.REVIEW_TERMS_BY_SCORE_SQL),
 }
 
