@@ -50,9 +50,10 @@ class Design:
         return (x - F.lit(self.means[f])) / F.lit(self.stds[f])
 
     def _columns(self) -> list[tuple[str, Column]]:
-        cols = [(f"num__{f}", self._z(f)) for f in self.numeric]
+        scaled = {f: self._z(f) for f in self.numeric}
+        cols = [(f"num__{f}", z) for f, z in scaled.items()]
         if self.interactions:
-            cols += [(f"num__{a} {b}", self._z(a) * self._z(b))
+            cols += [(f"num__{a} {b}", scaled[a] * scaled[b])
                      for a, b in combinations(self.numeric, 2)]
         for c in CATEGORICAL_FEATURES:
             v = F.coalesce(F.col(c).cast("string"), F.lit(MISSING_LEVEL))
@@ -102,29 +103,44 @@ class Design:
 
 def fit_design(df: DataFrame, interactions: bool = False, numeric: Sequence[str] = tuple(NUMERIC_FEATURES)) -> Design:
     """Fit imputation, scaling and level choice on the fitting rows ``df``."""
-    long = df.select(F.explode(F.array(*[
+    designs = fit_designs(df.withColumn("__group", F.lit(0)), "__group", interactions, numeric)
+    if designs:
+        return designs[0]
+    return Design(dict.fromkeys(numeric, 0.0), dict.fromkeys(numeric, 0.0), dict.fromkeys(numeric, 1.0),
+                  {c: [] for c in CATEGORICAL_FEATURES}, {c: [] for c in CATEGORICAL_FEATURES}, interactions, numeric=list(numeric))
+
+
+def fit_designs(df: DataFrame, by: str, interactions: bool = False,
+                numeric: Sequence[str] = tuple(NUMERIC_FEATURES)) -> dict[int, Design]:
+    """One design for each of the few values of ``by``, fitted on its rows; all share the same passes."""
+    long = df.select(by, F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
-        for f in numeric])).alias("p")).select("p.*")
-    med = exact_quantiles(long.where(F.col("value").isNotNull()), "value", [0.5],
-                          group_by=["feature"])
-    medians = {f: (med.get((f,), {}).get(0.5) if med.get((f,)) else None) for f in numeric}
-    medians = {f: (v if v is not None else 0.0) for f, v in medians.items()}
-    filled = [F.coalesce(F.col(f).cast("double"), F.lit(medians[f])) for f in numeric]
-    m = df.agg(F.count(F.lit(1)).alias("__n"),
-               *[F.avg(x).alias(f"m{i}") for i, x in enumerate(filled)],
-               *[F.stddev_pop(x).alias(f"s{i}") for i, x in enumerate(filled)]).first()
-    n = m["__n"]
-    means = {f: float(m[f"m{i}"] or 0.0) for i, f in enumerate(numeric)}
-    stds = {f: (float(m[f"s{i}"]) if m[f"s{i}"] else 1.0) for i, f in enumerate(numeric)}
-
-    cats = df.select(F.explode(F.array(*[
+        for f in numeric])).alias("p")).select(by, "p.*")
+    found = exact_quantiles(long.where(F.col("value").isNotNull()), "value", [0.5], group_by=[by, "feature"])
+    groups = sorted({group for group, _ in found})
+
+    def median(group: int, feature: str) -> float:
+        return found[group, feature][0.5] if (group, feature) in found else 0.0
+
+    filled = [F.coalesce(F.col(f).cast("double"), *[F.when(F.col(by) == g, median(g, f)) for g in groups], F.lit(0.0)) for f in numeric]
+    moments = df.groupBy(by).agg(F.count(F.lit(1)).alias("__n"),
+                                 *[F.avg(x).alias(f"m{i}") for i, x in enumerate(filled)],
+                                 *[F.stddev_pop(x).alias(f"s{i}") for i, x in enumerate(filled)]).collect()
+
+    cats = df.select(by, F.explode(F.array(*[
         F.struct(F.lit(c).alias("col"),
                  F.coalesce(F.col(c).cast("string"), F.lit(MISSING_LEVEL)).alias("level"))
-        for c in CATEGORICAL_FEATURES])).alias("p")).select("p.*")
-    counts = cats.groupBy("col", "level").count().collect()
-    levels: dict[str, list[str]] = {c: [] for c in CATEGORICAL_FEATURES}
-    rare: dict[str, list[str]] = {c: [] for c in CATEGORICAL_FEATURES}
-    for r in counts:
-        (levels if r["count"] >= MIN_LEVEL_SHARE * n else rare)[r["col"]].append(r["level"])
-    return Design(medians, means, stds, {c: sorted(v) for c, v in levels.items()},
-                  {c: sorted(v) for c, v in rare.items()}, interactions, numeric=list(numeric))
+        for c in CATEGORICAL_FEATURES])).alias("p")).select(by, "p.*")
+    counts = cats.groupBy(by, "col", "level").count().collect()
+    designs = {}
+    for m in moments:
+        levels: dict[str, list[str]] = {c: [] for c in CATEGORICAL_FEATURES}
+        rare: dict[str, list[str]] = {c: [] for c in CATEGORICAL_FEATURES}
+        for r in counts:
+            if r[by] == m[by]:
+                (levels if r["count"] >= MIN_LEVEL_SHARE * m["__n"] else rare)[r["col"]].append(r["level"])
+        designs[m[by]] = Design(
+            {f: median(m[by], f) for f in numeric}, {f: float(m[f"m{i}"]) for i, f in enumerate(numeric)},
+            {f: float(m[f"s{i}"] or 1.0) for i, f in enumerate(numeric)},
+            {c: sorted(v) for c, v in levels.items()}, {c: sorted(v) for c, v in rare.items()}, interactions, numeric=list(numeric))
+    return designs

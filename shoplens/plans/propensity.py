@@ -20,7 +20,7 @@ from shoplens.operators.logit import Logit, fit_logit
 from shoplens.operators.ordering import ordered_totals, rank_and_decile
 from shoplens.operators.scalars import with_scalars
 from shoplens.operators.scoring import auc_ap, bootstrap_intervals, score_metrics_from
-from shoplens.plans.design import LABEL, NUMERIC_FEATURES, Design, fit_design
+from shoplens.plans.design import LABEL, NUMERIC_FEATURES, Design, fit_design, fit_designs
 from shoplens.plans.features import candidate_features_geo_from, model_features_geo_from
 from shoplens.plans.tables import Tables, catalog
 from shoplens.sources.sinks import current_version, export, run_stamp, write_table
@@ -89,13 +89,15 @@ def _balanced(df: DataFrame) -> DataFrame:
 ROWS_PER_FIT_PARTITION = 200_000
 
 
-def _sized(df: DataFrame) -> DataFrame:
+def _sized(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Persist a model's input with about ROWS_PER_FIT_PARTITION rows per partition.
 
+    ``source`` has as many rows and is quicker to count.
+
     Each optimiser step is one pass over this data; on small inputs many
     tiny partitions cost more in task overhead than the pass itself.
     """
-    n = df.count()
+    n = (df if source is None else source).count()
     parts = max(1, math.ceil(n / ROWS_PER_FIT_PARTITION))
     out = df.repartition(parts) if parts > 1 else df.coalesce(1)
     return out.persist()
@@ -106,7 +108,7 @@ def _fitting_rows(design: Design, rows: DataFrame, weight: str | None = None) ->
     keep = [LABEL] + ([weight] if weight else [])
     return _sized(design.features(rows, keep).select(
         vector_to_array("features").alias("x"), F.col(LABEL).cast("double").alias("y"),
-        (F.col(weight) if weight else F.lit(1.0)).alias("w")))
+        (F.col(weight) if weight else F.lit(1.0)).alias("w")), rows)
 
 
 def fit_penalised(design: Design, rows: DataFrame) -> Logit:
@@ -145,11 +147,9 @@ def fitted_model(t: Tables, interactions: bool, fit_on: str = "train"):
 CV_PARALLELISM = 10
 
 
-def _fold_scores(train: DataFrame, inter: bool, k: int) -> tuple[float | None, float | None]:
+def _fold_scores(train: DataFrame, design: Design, k: int) -> tuple[float | None, float | None]:
     """(train AP, validation AP) of a model fitted with fold ``k`` held out."""
-    fit_rows = train.where(F.col("fold") != k)
-    design = fit_design(fit_rows, inter)
-    model = fit_penalised(design, fit_rows)
+    model = fit_penalised(design, train.where(F.col("fold") != k))
     scored = predict(design, model, train, [ID, LABEL, "fold"]).withColumn(
         "held_out", F.col("fold") == k)
     aps = {r["held_out"]: r["average_precision"]
@@ -165,9 +165,11 @@ def cv_results(t: Tables) -> list[dict]:
     """
     def build():
         train = _sized(_rows(t, "train"))
-        tasks = [(inter, k) for inter in (False, True) for k in range(FOLDS)]
+        held_out = F.explode(F.array(*[F.lit(k) for k in range(FOLDS)]))
+        designs = fit_designs(train.withColumn("held_out", held_out).where("held_out != fold"), "held_out")
+        tasks = [(inter, k) for inter in (False, True) for k in sorted(designs)]
         with ThreadPoolExecutor(max_workers=CV_PARALLELISM) as pool:
-            results = list(pool.map(lambda a: _fold_scores(train, *a), tasks))
+            results = list(pool.map(lambda a: _fold_scores(train, designs[a[1]].with_options(interactions=a[0]), a[1]), tasks))
         out = []
         for inter in (False, True):
             res = [r for (i, _), r in zip(tasks, results) if i == inter]
