@@ -10,7 +10,7 @@ from shoplens.functions.distributions import chi2_sf, normal_two_sided, t_two_si
 from shoplens.operators.contingency import chi_square, cramers_v
 from shoplens.operators.ordering import ordered_totals, rank_and_decile
 from shoplens.operators.quantiles import exact_quantiles
-from shoplens.operators.scoring import METRICS, bootstrap_intervals, resampled, score_metrics_from
+from shoplens.operators.scoring import METRICS, bootstrap_intervals, bootstrap_metrics, resampled, score_metrics_from
 
 SCORE_SCHEMA = "customer_unique_id string, repeat_probability double, actual_repeat_purchase int"
 
@@ -131,6 +131,22 @@ def test_every_bootstrap_bound_is_near_an_independent_bootstrap(spark):
         assert abs(r.ci_low - low) < 0.1 * (high - low) and abs(r.ci_high - high) < 0.1 * (high - low)
 
 
+def test_metrics_of_the_drawn_rows_with_scores_that_span_blocks(spark):
+    rng = np.random.default_rng(3)
+    n = 3500
+    p = np.where(np.arange(n) % 2, 0.5, np.round(rng.random(n), 3))
+    y = (rng.random(n) < 0.1 + 0.2 * p).astype(int)
+    scored = spark.createDataFrame([(f"i{i:04d}", float(p[i]), int(y[i])) for i in range(n)], SCORE_SCHEMA)
+    found = {r.rep: r for r in bootstrap_metrics(scored, resamples=5, seed=1).collect()}
+    copies = np.zeros((5, n), int)
+    for r in resampled(scored, resamples=5, seed=1).collect():
+        copies[r.rep, int(r.customer_unique_id[1:])] = r.w
+    order = np.lexsort((np.arange(n), -p))
+    for rep in range(5):
+        expected = _weighted_metrics(p[order], y[order], copies[rep][order])
+        assert [found[rep][m] for m in METRICS] == pytest.approx(expected, rel=1e-12)
+
+
 def test_every_resample_has_as_many_draws_as_rows(spark):
     rows = [(f"i{i}", i / 2300, i % 2) for i in range(2300)]
     drawn = resampled(spark.createDataFrame(rows, SCORE_SCHEMA), resamples=20).groupBy("rep").sum("w").collect()
