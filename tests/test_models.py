@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.operators.clusters import nearest_centre, settled
 from shoplens.plans import propensity, segmentation
 from shoplens.plans.design import LABEL, fit_design
 from shoplens.plans.tables import catalog
@@ -173,6 +174,21 @@ def test_kmeans_laws(spark, sf001):
     assert cost <= best * 1.01
 
 
+def test_all_starts_settle_as_they_would_alone(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 2)) + 6 * rng.integers(0, 3, 300)[:, None]
+    points = spark.createDataFrame([(row.tolist(),) for row in x], "x array<double>").repartition(3).persist()
+    starts = [x[rng.choice(len(x), k, replace=False)] for k in (2, 3, 3, 5)]
+    for start, (centres, cost) in zip(starts, settled(points, starts, 300, 1e-9), strict=True):
+        for _ in range(300):
+            nearest = ((x[:, None] - start) ** 2).sum(axis=2).argmin(axis=1)
+            start = np.array([x[nearest == i].mean(axis=0) if (nearest == i).any() else c for i, c in enumerate(start)])
+        assert np.allclose(centres, start) and cost == pytest.approx(((x - start[nearest]) ** 2).sum())
+    found = points.select("x", nearest_centre(F.col("x"), centres).alias("centre")).collect()
+    assert all(r.centre == ((np.array(r.x) - centres) ** 2).sum(axis=1).argmin() for r in found)
+    points.unpersist()
+
+
 def test_pca_matches_numpy(spark, sf001):
     t = catalog(spark, sf001)
     z = segmentation.standardized_from(t)
