@@ -189,6 +189,15 @@ def test_all_starts_settle_as_they_would_alone(spark):
     points.unpersist()
 
 
+def test_compact_rows_hold_the_whole_design(spark, sf001, tables):
+    rows = propensity._rows(tables, "train").limit(500).persist()
+    base = fit_design(rows, True)
+    for design in (base, base.with_options(drop_reference=True), base.numeric_only(), base.with_options(interactions=False)):
+        data = design.features(rows.withColumn("x", design.compact()), ["x"]).collect()
+        assert len(data[0].x) < len(design.names) or not design.interactions
+        assert np.allclose(design.expand(np.array([r.x for r in data])), np.array([r.features.toArray() for r in data]), rtol=1e-12)
+
+
 def test_pca_matches_numpy(spark, sf001):
     t = catalog(spark, sf001)
     z = segmentation.standardized_from(t)
