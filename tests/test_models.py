@@ -50,6 +50,13 @@ def test_split_is_stratified_and_stable(spark, sf001, tables):
         split.select("customer_unique_id", LABEL), "customer_unique_id").select(*split.columns)).count() == 0
 
 
+def test_models_read_stored_rows_of_a_side(tables):
+    rows = propensity._rows(tables, "train")
+    assert rows.inputFiles() and all("split_features" in f for f in rows.inputFiles())
+    sides = sum(propensity._rows(tables, side).count() for side in ("train", "test"))
+    assert sides == propensity._rows(tables, "all").count()
+
+
 def test_penalised_fit_matches_newton(spark, sf001, tables):
     design, model = propensity.fitted_model(tables, False, "train")
     rows = propensity._rows(tables, "train")
