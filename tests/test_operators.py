@@ -9,8 +9,8 @@ import pytest
 from shoplens.functions.distributions import chi2_sf, normal_two_sided, t_two_sided
 from shoplens.operators.contingency import chi_square, cramers_v
 from shoplens.operators.ordering import ordered_totals, rank_and_decile
-from shoplens.operators.quantiles import exact_quantiles
-from shoplens.operators.scoring import METRICS, bootstrap_intervals, bootstrap_metrics, resampled, score_metrics_from
+from shoplens.operators.quantiles import _between_borders, exact_quantiles
+from shoplens.operators.scoring import METRICS, auc_ap, bootstrap_intervals, bootstrap_metrics, resampled, score_metrics_from
 
 SCORE_SCHEMA = "customer_unique_id string, repeat_probability double, actual_repeat_purchase int"
 
@@ -64,6 +64,31 @@ def test_exact_quantiles_match_numpy(spark, rows_per_range):
     assert exact_quantiles(df.limit(0), "x", qs) == {}
 
 
+def test_quantiles_move_only_the_values_near_them(spark):
+    df = spark.range(20000).selectExpr("id % 2 as g", "cast(id * 7919 % 20011 as double) as __x")
+    moved = _between_borders(df, [0.5], ["g"]).select("g", "__x").distinct().count()
+    assert 0 < moved < 0.05 * 20000
+
+
+def test_ranges_keep_nulls_and_nans_in_order(spark):
+    values = [None, float("nan"), -1.0, 0.0, 2.5]
+    rows = [(f"id{i:04d}", values[i % 5]) for i in range(500)]
+    df = spark.createDataFrame(rows, "customer_unique_id string, repeat_probability double").repartition(5)
+    whole, cut = (rank_and_decile(df, rows_per_range=n) for n in (10 ** 6, 30))
+    assert {r.customer_unique_id: r["rank"] for r in cut.collect()} == {r.customer_unique_id: r["rank"] for r in whole.collect()}
+
+
+def test_equal_scores_share_a_threshold(spark):
+    random.seed(11)
+    rows = [(random.randint(0, 9) / 10, random.randint(0, 1)) for _ in range(400)]
+    got = auc_ap(spark.createDataFrame(rows, "p double, y int"), "p", "y").first()
+    positives, negatives = ([p for p, y in rows if y == label] for label in (1, 0))
+    above = sum((p > n) + (p == n) / 2 for p in positives for n in negatives)
+    assert math.isclose(got.roc_auc, above / (len(positives) * len(negatives)))
+    precision = [sum(q >= p for q in positives) / sum(q >= p for q, _ in rows) for p in positives]
+    assert math.isclose(got.average_precision, sum(precision) / len(positives))
+
+
 def test_one_key_for_most_rows_is_split_and_ranked(spark):
     rows = [(f"id{i:04d}", 0.5 if i % 10 else i / 1000) for i in range(1000)]
     df = spark.createDataFrame(rows, "customer_unique_id string, repeat_probability double").repartition(6)
