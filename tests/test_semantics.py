@@ -182,3 +182,9 @@ def test_csv_with_quotes_and_line_breaks(spark, tmp_path):
     (tmp_path / "products.csv").write_text(text)
     rows = read_raw(spark, str(tmp_path), "products", fmt="csv").collect()
     assert len(rows) == 1 and rows[0]["product_category_name"] == 'say "hi", then\nbreak'
+
+
+def test_features_keep_no_review_texts_in_memory(spark, shop):
+    tables = Tables(spark, shop, persist=True)
+    assert features.model_features_geo_from(tables).count() and features.candidate_features_geo_from(tables).count()
+    assert not {"clean:order_reviews", "clean:customers", "clean:order_items"} & set(tables._frames)
