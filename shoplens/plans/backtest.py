@@ -67,9 +67,10 @@ def replay(spark: SparkSession, base: str, day: date) -> tuple:
     metrics = (None, None, None)
     if 0 < counts["positives"] < counts["n"] and seen["n"]:
         design = fit_design(train)
-        scored = predict(design, fit_penalised(design, train), people, [ID, "reordered"])
+        scored = predict(design, fit_penalised(design, train), people, [ID, "reordered"]).persist()
         row = score_metrics_from(scored, label="reordered").first()
         metrics = (row["roc_auc"], row["average_precision"], row["capture_top10_pct"])
+        scored.unpersist()
     then.release()
     return (day, counts["n"], counts["positives"], seen["n"], seen["reordered"], *metrics)
 

@@ -4,9 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
 from shoplens.operators.clusters import nearest_centre, settled
+from shoplens.operators.logit import Logit
 from shoplens.plans import propensity, segmentation
 from shoplens.plans.design import LABEL, fit_design
 from shoplens.plans.tables import catalog
@@ -268,3 +270,13 @@ def test_segment_repeat_rates_match_members(spark, sf001):
         else:
             assert r.repeat_rate_pct is None
         assert math.isclose(r.multi_order_pct, (g["frequency"] >= 2).mean() * 100.0, rel_tol=1e-9)
+
+
+def test_equal_rows_get_equal_log_odds(spark):
+    draw = np.random.default_rng(3)
+    model = Logit(DenseVector(draw.normal(size=23)), 0.25, 0.0, np.zeros((24, 24)))
+    kinds = draw.normal(size=(7, 23))
+    rows = spark.createDataFrame([(i, kinds[i % 7].tolist()) for i in range(500)], "id long, x array<double>").repartition(9)
+    found = {r.id: r.log_odds for r in model.log_odds(rows).collect()}
+    assert len(found) == 500 and len(set(found.values())) == 7
+    assert np.allclose([found[i] for i in range(7)], kinds @ model.coefficients.toArray() + 0.25)
